@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .plans import activity as A
 from .plans import dimensions as D
 from .plans import facts, staging
+from .plans import purchases as P
+from .plans import quality as Q
 from .plans import layout as L
 from .plans import warehouse as W
 from .session import job_root
@@ -151,3 +154,199 @@ def review_log_detail(spark: SparkSession, input_dir: str) -> DataFrame:
     reviews = staging.stg_movie_review(raw.reviews)
     spend = facts.customer_spend(staging.stg_user_purchase(raw.purchases))
     return facts.review_log_detail(logs, reviews, spend, _lazy_dimensions(logs))
+
+
+# ---------------------------------------------------------------- shared inputs
+
+
+def _staged_purchases(spark: SparkSession, input_dir: str) -> DataFrame:
+    return staging.stg_user_purchase(_raw(spark, input_dir).purchases)
+
+
+def _staged_logs(spark: SparkSession, input_dir: str) -> DataFrame:
+    return staging.stg_log_review(_raw(spark, input_dir).logs)
+
+
+def _staged_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
+    return staging.stg_movie_review(_raw(spark, input_dir).reviews)
+
+
+# ---------------------------------------------------------------- purchase analytics
+
+
+def invoice_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One summary row per invoice."""
+    return P.invoice_totals(_staged_purchases(spark, input_dir))
+
+
+def monthly_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Net, gross and cancelled revenue per month and country."""
+    return P.monthly_revenue(_staged_purchases(spark, input_dir))
+
+
+def country_customer_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Customers, invoices, guest lines and net revenue per country."""
+    return P.country_customer_summary(_staged_purchases(spark, input_dir))
+
+
+def top_customers_by_spend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The hundred customers with the highest all-time spend."""
+    return P.top_customers_by_spend(facts.customer_spend(_staged_purchases(spark, input_dir)))
+
+
+def top_products_by_quantity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The twenty products with the most net units."""
+    return P.top_products_by_quantity(_staged_purchases(spark, input_dir))
+
+
+def product_cancellation_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Units sold and cancelled per product."""
+    return P.product_cancellation_rates(_staged_purchases(spark, input_dir))
+
+
+def customer_rfm(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
+    return P.customer_rfm(_staged_purchases(spark, input_dir))
+
+
+def customer_purchase_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Days between each customer's consecutive invoices."""
+    return P.customer_purchase_gaps(_staged_purchases(spark, input_dir))
+
+
+def product_price_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Days on which a product's lowest price changed."""
+    return P.product_price_changes(_staged_purchases(spark, input_dir))
+
+
+def customer_monthly_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly retention of first-purchase cohorts."""
+    return P.customer_monthly_cohorts(_staged_purchases(spark, input_dir))
+
+
+def stock_code_description_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Product codes sold under several descriptions."""
+    return P.stock_code_description_conflicts(_staged_purchases(spark, input_dir))
+
+
+def hourly_purchase_pattern(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Invoices, lines and net amount per weekday and hour."""
+    return P.hourly_purchase_pattern(_staged_purchases(spark, input_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def duplicate_log_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Review ids logged more than once."""
+    return Q.duplicate_log_ids(_raw(spark, input_dir).logs)
+
+
+def duplicate_purchase_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw purchase lines occurring more than once."""
+    return Q.duplicate_purchase_lines(_raw(spark, input_dir).purchases)
+
+
+def duplicate_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Review ids shared by several review rows."""
+    return Q.duplicate_reviews(_raw(spark, input_dir).reviews)
+
+
+def orphan_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reviews no log refers to."""
+    return Q.orphan_reviews(_staged_reviews(spark, input_dir), _staged_logs(spark, input_dir))
+
+
+def logs_without_review(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per log date, logs without any review."""
+    return Q.logs_without_review(_staged_logs(spark, input_dir), _staged_reviews(spark, input_dir))
+
+
+def reviewers_without_purchases(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reviewers with no staged purchase."""
+    return Q.reviewers_without_purchases(_raw(spark, input_dir).reviews, _staged_purchases(spark, input_dir))
+
+
+def purchase_validation_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw purchase lines breaking each data-quality rule."""
+    return Q.purchase_validation_report(_raw(spark, input_dir).purchases)
+
+
+def log_field_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """NULLs, distinct and padded values of each staged log field."""
+    return Q.log_field_profile(_staged_logs(spark, input_dir))
+
+
+def review_text_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Review text statistics per positive flag."""
+    return Q.review_text_profile(_raw(spark, input_dir).reviews)
+
+
+def late_logs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Logs dated well before logs with smaller ids."""
+    return Q.late_logs(_staged_logs(spark, input_dir))
+
+
+# ---------------------------------------------------------------- review and log activity
+
+
+def daily_reviews_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Logs, reviews and positive reviews per log date and region."""
+    return A.daily_reviews_by_region(_staged_logs(spark, input_dir), _staged_reviews(spark, input_dir))
+
+
+def positive_rate_by_location(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Positive share of logged reviews per location."""
+    return A.positive_rate_by_location(_staged_logs(spark, input_dir), _staged_reviews(spark, input_dir))
+
+
+def positive_rate_by_device_os(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Positive share of logged reviews per device and OS."""
+    return A.positive_rate_by_device_os(_staged_logs(spark, input_dir), _staged_reviews(spark, input_dir))
+
+
+def monthly_review_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Logged reviews, positive reviews and reviewers per month."""
+    return A.monthly_review_trend(_staged_logs(spark, input_dir), _staged_reviews(spark, input_dir))
+
+
+def top_locations_by_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten locations with the most logged reviews."""
+    return A.top_locations_by_reviews(_staged_logs(spark, input_dir), _staged_reviews(spark, input_dir))
+
+
+def review_running_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily and running review counts per location."""
+    return A.review_running_totals(_staged_logs(spark, input_dir), _staged_reviews(spark, input_dir))
+
+
+def reviewer_activity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reviews, positives, logged reviews and log date span per reviewer."""
+    return A.reviewer_activity(_staged_reviews(spark, input_dir), _staged_logs(spark, input_dir))
+
+
+def reviewer_spend_vs_sentiment(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Positive share of reviews per band of reviewer spend."""
+    return A.reviewer_spend_vs_sentiment(
+        _staged_reviews(spark, input_dir), facts.customer_spend(_staged_purchases(spark, input_dir))
+    )
+
+
+def ip_activity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Logs, locations and active days per IP address."""
+    return A.ip_activity(_staged_logs(spark, input_dir))
+
+
+def device_share_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each device's share of the month's logs."""
+    return A.device_share_by_month(_staged_logs(spark, input_dir))
+
+
+def positive_word_hits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reviews containing each positive word."""
+    return A.positive_word_hits(_raw(spark, input_dir).reviews)
+
+
+def review_word_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Occurrences and reviews of every word."""
+    return A.review_word_counts(_raw(spark, input_dir).reviews)
