@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..functions.business import region_bucket
 from ..operators.joins import left_join_nonnull_key
-from .purchases import top_rows
+from ..operators.ranking import top_rows
 from .quality import _rows
 
 

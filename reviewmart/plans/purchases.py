@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.business import is_cancellation, line_amount
 from ..operators.ordered import lag_within
+from ..operators.ranking import top_rows
 
 DEFAULT_RFM_AS_OF = dt.date(2011, 12, 10)
 
@@ -30,12 +31,6 @@ def _sum_amount(c: F.Column | None = None) -> F.Column:
     return F.sum(_amount() if c is None else c).cast(schemas.AMOUNT)
 
 
-def top_rows(df: DataFrame, order: list[F.Column], k: int) -> DataFrame:
-    """The first ``k`` rows in ``order`` with ``rank`` 1..k (a distributed top-k, then a k-row window)."""
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 def invoice_totals(purchases: DataFrame) -> DataFrame:
     """One row per invoice number: customer, earliest time, lines, units, amount, cancellation."""
     return (

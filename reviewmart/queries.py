@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import activity as A
+from .plans import approx as X
 from .plans import dimensions as D
 from .plans import facts, staging
 from .plans import purchases as P
 from .plans import quality as Q
 from .plans import layout as L
+from .plans import mining as M
+from .plans import models as ML
 from .plans import warehouse as W
 from .session import job_root
 
@@ -350,3 +353,87 @@ def positive_word_hits(spark: SparkSession, input_dir: str) -> DataFrame:
 def review_word_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Occurrences and reviews of every word."""
     return A.review_word_counts(_raw(spark, input_dir).reviews)
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimated distinct customers per country."""
+    return X.approx_distinct_customers_by_country(_staged_purchases(spark, input_dir))
+
+
+def approx_distinct_ips_by_location(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimated distinct IP addresses per logged location."""
+    return X.approx_distinct_ips_by_location(_staged_logs(spark, input_dir))
+
+
+def approx_invoice_value_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of invoice amounts."""
+    return X.approx_invoice_value_quantiles(P.invoice_totals(_staged_purchases(spark, input_dir)))
+
+
+def approx_top_review_words(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The fifty most frequent review words, estimated in bounded memory."""
+    return X.approx_top_review_words(_raw(spark, input_dir).reviews)
+
+
+def sampled_positive_rate(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Positive share from a one-in-ten sample of reviews."""
+    return X.sampled_positive_rate(_staged_reviews(spark, input_dir))
+
+
+def review_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pairs of reviews with nearly the same words."""
+    return X.review_near_duplicates(_raw(spark, input_dir).reviews)
+
+
+# ---------------------------------------------------------------- mining and linkage
+
+
+def basket_item_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The hundred product pairs bought together most often."""
+    return M.basket_item_pairs(_staged_purchases(spark, input_dir))
+
+
+def frequent_itemsets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Product sets in at least 1% of invoices."""
+    return M.frequent_itemsets(_staged_purchases(spark, input_dir))
+
+
+def association_rules(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Product association rules with confidence and lift."""
+    return M.association_rules(_staged_purchases(spark, input_dir))
+
+
+def shared_phone_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reviewers linked through shared phone numbers."""
+    return M.shared_phone_clusters(_staged_logs(spark, input_dir), _staged_reviews(spark, input_dir))
+
+
+# ---------------------------------------------------------------- models
+
+
+def review_sentiment_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Held-out reviews scored by a text classifier trained on the others."""
+    return ML.review_sentiment_classifier(_raw(spark, input_dir).reviews)
+
+
+def customer_segments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Four behaviour segments of known customers by k-means on RFM features."""
+    return ML.customer_segments(P.customer_rfm(_staged_purchases(spark, input_dir)))
+
+
+def product_recommendations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ten unbought products per customer from implicit-feedback ALS."""
+    return ML.product_recommendations(_staged_purchases(spark, input_dir))
+
+
+def review_topics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Topic mixture of each review from LDA."""
+    return ML.review_topics(_raw(spark, input_dir).reviews)
+
+
+def monthly_revenue_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Next months' net revenue per country from a linear trend."""
+    return ML.monthly_revenue_forecast(_staged_purchases(spark, input_dir))
