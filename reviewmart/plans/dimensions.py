@@ -12,6 +12,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import business, dates
 from ..operators.keys import number_rows, rank_distinct_values
@@ -64,24 +65,30 @@ def publish_dimensions(
     return {name: publish_dimension(spark, logs, spec, layout) for name, spec in DIMENSIONS.items()}
 
 
-def merge_location_dimension(existing: DataFrame | None, logs: DataFrame) -> DataFrame:
+def merge_location_dimension(existing: DataFrame, logs: DataFrame) -> DataFrame:
     """Append locations not yet in ``existing`` with keys after its largest, ascending, NULL first.
 
-    Existing rows are kept unchanged; merging the same batch again adds nothing.
+    Existing rows are kept unchanged, so a key once given never changes;
+    merging the same logs again adds nothing. ``existing`` may be empty.
     """
     spec = DIMENSIONS["location"]
     incoming = logs.select(spec.column).distinct()
-    if existing is None:
-        base_max = 0
-        new_values = incoming
-    else:
-        base_max = existing.agg(F.max(spec.key)).first()[0] or 0
-        known = existing.select(F.col(spec.column).alias("__known"))
-        new_values = incoming.join(known, F.col(spec.column).eqNullSafe(F.col("__known")), "left_anti")
+    base_max = existing.agg(F.max(spec.key)).first()[0] or 0
+    known = existing.select(F.col(spec.column).alias("__known"))
+    new_values = incoming.join(known, F.col(spec.column).eqNullSafe(F.col("__known")), "left_anti")
     numbered, _ = number_rows(new_values, [F.col(spec.column).asc_nulls_first()], "__n")
     added = numbered.select(
         (F.col("__n") + F.lit(base_max)).cast("bigint").alias(spec.key),
         spec.column,
         business.region_bucket(F.col(spec.column)).alias("region"),
     )
-    return added if existing is None else existing.select(spec.key, spec.column, "region").unionByName(added)
+    return existing.select(spec.key, spec.column, "region").unionByName(added)
+
+
+LOCATION_DIMENSION_SCHEMA = T.StructType(
+    [
+        T.StructField("id_dim_location", T.LongType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("region", T.StringType()),
+    ]
+)

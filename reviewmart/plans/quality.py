@@ -99,7 +99,7 @@ VALIDATION_RULES = staging.PURCHASE_RULES + [
 
 def purchase_validation_report(raw_purchases: DataFrame) -> DataFrame:
     """Rows breaking each data-quality rule; the five quarantine rules are blocking."""
-    checks = staging.purchase_rule_checks(raw_purchases)
+    checks = staging.purchase_rule_checks()
     checks["null_invoice_date"] = F.col("invoice_date").isNull() | (F.col("invoice_date") == F.lit(""))
     checks["null_customer_id"] = F.col("customer_id").isNull()
     checks["null_quantity"] = F.col("quantity").isNull()

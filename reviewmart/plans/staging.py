@@ -97,6 +97,14 @@ def stg_movie_review(
     )
 
 
+REVIEW_CSV_TYPES = {f.name: f.dataType for f in schemas.RAW_REVIEW.fields}
+
+
+def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw reviews delivered as headed CSV, columns bound by name, quoted texts kept exactly."""
+    return files.csv_scan_by_name(spark, path, REVIEW_CSV_TYPES)
+
+
 def review_tokens(raw_reviews: DataFrame, stop_words: Iterable[str] = text.DEFAULT_STOP_WORDS) -> DataFrame:
     """Each review's distinct lower-case token list."""
     return raw_reviews.select(
@@ -117,7 +125,7 @@ PURCHASE_RULES = [
 ]
 
 
-def purchase_rule_checks(raw: DataFrame) -> dict[str, F.Column]:
+def purchase_rule_checks() -> dict[str, F.Column]:
     """Boolean column per blocking rule; a NULL value breaks no rule."""
     checks = {}
     for column, limit in schemas.PURCHASE_TEXT_LIMITS.items():
@@ -126,9 +134,9 @@ def purchase_rule_checks(raw: DataFrame) -> dict[str, F.Column]:
     return checks
 
 
-def purchase_reason(raw: DataFrame) -> F.Column:
+def purchase_reason() -> F.Column:
     """The first blocking rule a raw purchase line breaks, or NULL."""
-    checks = purchase_rule_checks(raw)
+    checks = purchase_rule_checks()
     reason = F.lit(None).cast("string")
     for rule in reversed(PURCHASE_RULES):
         reason = F.when(checks[rule], F.lit(rule)).otherwise(reason)
@@ -150,7 +158,7 @@ def typed_purchases(raw_purchases: DataFrame) -> DataFrame:
     return raw.select(
         "*",
         dates.parse_invoice_time(F.col("invoice_date")).alias("invoice_time"),
-        purchase_reason(raw).alias("reason"),
+        purchase_reason().alias("reason"),
     )
 
 

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Stands for an unquoted empty field while reading CSV, so that only such a
+# field becomes NULL and a quoted empty field stays the empty string.
+NULL_SENTINEL = "\u0000null\u0000"
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One raw or derived table delivered as Parquet under ``input_dir``."""
     return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
@@ -36,7 +41,7 @@ def csv_scan_by_name(
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true" if multi_line else "false")
-        .option("nullValue", None)
+        .option("nullValue", NULL_SENTINEL)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -70,17 +75,16 @@ def csv_scan_typed(
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write a headed, fully quoted CSV folder, replacing earlier contents.
+    """Write a headed CSV folder, replacing earlier contents.
 
-    NULL is an empty unquoted field and the empty string is ``""``.
+    Fields holding quotes, separators or line breaks are quoted with inner
+    quotes doubled; NULL is an empty unquoted field and the empty string ``""``.
     """
     (
         df.write.mode("overwrite")
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
-        .option("quoteAll", "true")
-        .option("nullValue", None)
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
