@@ -223,7 +223,9 @@ def review_topics(raw_reviews: DataFrame, k: int = 8, vocabulary: int = 5000, se
         ]
     )
     model = pipeline.fit(docs)
-    mixed = model.transform(docs).withColumn("topic_weights", vector_to_array("mix"))
+    # A review with no vocabulary term left has no mixture: topic and weights are NULL.
+    has_terms = F.aggregate(vector_to_array("counts"), F.lit(0.0), lambda acc, x: acc + x) > 0
+    mixed = model.transform(docs).withColumn("topic_weights", F.when(has_terms, vector_to_array("mix")))
     top_topic = F.array_position(F.col("topic_weights"), F.array_max("topic_weights")) - 1
     return mixed.select("cid", "id_review", top_topic.cast("int").alias("topic"), "topic_weights")
 
