@@ -17,6 +17,7 @@ from .plans import dimensions as D
 from .plans import facts, staging
 from .plans import purchases as P
 from .plans import quality as Q
+from .plans import refresh as R
 from .plans import layout as L
 from .plans import mining as M
 from .plans import models as ML
@@ -437,3 +438,13 @@ def review_topics(spark: SparkSession, input_dir: str) -> DataFrame:
 def monthly_revenue_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Next months' net revenue per country from a linear trend."""
     return ML.monthly_revenue_forecast(_staged_purchases(spark, input_dir))
+
+
+def fact_rollup_region_device(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fact measures rolled up by region and device, with region subtotals and a grand total."""
+    raw = _raw(spark, input_dir)
+    logs = staging.stg_log_review(raw.logs)
+    reviews = staging.stg_movie_review(raw.reviews)
+    spend = facts.customer_spend(staging.stg_user_purchase(raw.purchases))
+    dims = _lazy_dimensions(logs)
+    return R.fact_rollup_region_device(facts.fact_measures(logs, reviews, spend, dims), dims)

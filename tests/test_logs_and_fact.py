@@ -58,6 +58,13 @@ FROM (
 """
 
 REPORT_SQL = {
+    "fact_rollup_region_device": f"""SELECT CAST(CASE grouping(region, device) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INT),
+        region, device, CAST(sum(cnt) AS BIGINT), CAST(sum(score) AS BIGINT), CAST(sum(amount) AS DECIMAL(38,3))
+        FROM (SELECT f.*, l.region, d.device FROM ({FACT_SQL}) f
+              LEFT JOIN ({DIMENSION_SQL['dim_location']}) l ON f.id_dim_location = l.id_dim_location
+              LEFT JOIN (SELECT row_number() OVER (ORDER BY device NULLS FIRST) AS id_dim_device, device FROM (SELECT DISTINCT device FROM stg_log)) d
+              ON f.id_dim_device = d.id_dim_device)
+        GROUP BY ROLLUP (region, device)""",
     "logs_without_review": """SELECT log_date, CAST(count(*) AS BIGINT),
         CAST(count(*) FILTER (WHERE log_id IS NULL OR log_id NOT IN (SELECT id_review FROM stg_movie_review WHERE id_review IS NOT NULL)) AS BIGINT) AS u,
         CAST(count(*) FILTER (WHERE log_id IS NULL OR log_id NOT IN (SELECT id_review FROM stg_movie_review WHERE id_review IS NOT NULL)) AS DOUBLE) / count(*)
