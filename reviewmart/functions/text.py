@@ -115,10 +115,18 @@ def positive_flag(
     return F.when(_col(text).rlike(word_pattern(words)), F.lit(1)).otherwise(F.lit(0))
 
 
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
+
+def ascii_lower(text: Column | str) -> Column:
+    """Lower-case ASCII letters only; every other character is left as it is."""
+    return F.translate(_col(text), _UPPER, _LOWER)
+
+
 def words(text: Column | str) -> Column:
     """Maximal runs of ASCII letters and digits, lower-cased (ASCII only); NULL for NULL."""
-    runs = F.regexp_extract_all(_col(text), F.lit(f"[{_WORD_CHARS}]+"), 0)
-    return F.transform(runs, lambda w: F.lower(w))
+    return F.regexp_extract_all(ascii_lower(text), F.lit(f"[{_WORD_CHARS}]+"), 0)
 
 
 def boolean_flag(c: Column | str) -> Column:

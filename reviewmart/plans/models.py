@@ -230,16 +230,24 @@ def review_topics(raw_reviews: DataFrame, k: int = 8, vocabulary: int = 5000, se
     return mixed.select("cid", "id_review", top_topic.cast("int").alias("topic"), "topic_weights")
 
 
-def topic_terms(raw_reviews: DataFrame, k: int = 8, terms: int = 10, vocabulary: int = 5000, seed: int = 5) -> DataFrame:
-    """The leading terms of each topic found by :func:`review_topics`."""
+def review_topic_terms(raw_reviews: DataFrame, k: int = 8, terms: int = 10, vocabulary: int = 5000, seed: int = 5) -> DataFrame:
+    """The leading words of each topic found the same way as :func:`review_topics`.
+
+    The vocabulary (at most ``vocabulary`` words, bounded by the parameter)
+    is the only model part mapped back to words.
+    """
     docs = raw_reviews.select(review_features(F.col("review_str")).alias("words"))
     remover = StopWordsRemover(inputCol="words", outputCol="terms")
-    cv = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary, minDF=2.0).fit(remover.transform(docs))
-    lda = LDA(k=k, maxIter=20, optimizer="online", seed=seed, featuresCol="counts").fit(cv.transform(remover.transform(docs)))
-    vocab = cv.vocabulary
+    cleaned = remover.transform(docs)
+    cv = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary, minDF=2.0).fit(cleaned)
+    lda = LDA(k=k, maxIter=20, optimizer="online", seed=seed, featuresCol="counts").fit(cv.transform(cleaned))
+    lookup = F.array(*[F.lit(v) for v in cv.vocabulary])
     described = lda.describeTopics(terms)
-    lookup = F.array(*[F.lit(v) for v in vocab])
-    return described.select("topic", F.transform("termIndices", lambda i: F.element_at(lookup, i + 1)).alias("terms"), "termWeights")
+    return described.select(
+        F.col("topic").cast("int").alias("topic"),
+        F.transform("termIndices", lambda i: F.element_at(lookup, i + 1)).alias("terms"),
+        F.col("termWeights").alias("weights"),
+    )
 
 
 # ---------------------------------------------------------------- forecasts

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..sources import catalog, files
+from ..session import spread
 from ..sources.jdbc import JdbcTarget
 from . import dimensions as D
 from . import facts
@@ -35,9 +36,9 @@ class RawInputs:
 def read_raw_inputs(spark: SparkSession, input_dir: str) -> RawInputs:
     """Raw inputs delivered as Parquet tables log_reviews, movie_review and user_purchase."""
     return RawInputs(
-        logs=files.read_table(spark, input_dir, "log_reviews"),
-        reviews=files.read_table(spark, input_dir, "movie_review"),
-        purchases=files.read_table(spark, input_dir, "user_purchase"),
+        logs=spread(files.read_table(spark, input_dir, "log_reviews")),
+        reviews=spread(files.read_table(spark, input_dir, "movie_review")),
+        purchases=spread(files.read_table(spark, input_dir, "user_purchase")),
     )
 
 

@@ -131,8 +131,18 @@ def _refresh(spark: SparkSession, input_dir: str, job: str) -> W.BuiltWarehouse:
 
 
 def fact_movie_analytics(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build staging, dimensions and the fact table; return the fact."""
-    return _refresh(spark, input_dir, "fact_movie_analytics").fact
+    """Build the dimensions and the fact table from the raw inputs; return the fact.
+
+    The parsed logs are published once (both the dimensions and the fact read
+    them); reviews and purchases are staged on the fly, since the fact needs
+    only their flags and per-customer totals.
+    """
+    layout = _layout(spark, input_dir, "fact_movie_analytics")
+    raw = _raw(spark, input_dir)
+    logs = staging.publish_logs(spark, raw.logs, layout)
+    reviews = staging.stg_movie_review(raw.reviews)
+    purchases = staging.stg_user_purchase(raw.purchases)
+    return W.build_dimensions_and_fact(spark, logs, reviews, purchases, layout).fact
 
 
 def warehouse_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -448,3 +458,8 @@ def fact_rollup_region_device(spark: SparkSession, input_dir: str) -> DataFrame:
     spend = facts.customer_spend(staging.stg_user_purchase(raw.purchases))
     dims = _lazy_dimensions(logs)
     return R.fact_rollup_region_device(facts.fact_measures(logs, reviews, spend, dims), dims)
+
+
+def review_topic_terms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The leading words of each review topic."""
+    return ML.review_topic_terms(_raw(spark, input_dir).reviews)

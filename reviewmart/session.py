@@ -64,3 +64,17 @@ def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMI
     Beyond the limit the table joins through a shuffle instead.
     """
     return F.broadcast(df) if rows <= limit else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input over the cluster's cores when it arrives in fewer partitions.
+
+    A raw table delivered as one file with one row group is one task; the
+    per-row parsing that follows (XML, regular expressions) then runs on a
+    single core. Inputs that already have enough partitions -- any large
+    table -- are left untouched, so this adds no shuffle at scale.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)

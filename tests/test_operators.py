@@ -32,12 +32,13 @@ def many_partitions(spark, n=16):
             spark.conf.set(k, v)
 
 
-def test_number_rows_is_dense_and_ordered(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
+def test_number_rows_is_dense_and_ordered(spark, single_task_rows):
     rng = random.Random(3)
     values = [rng.choice([None, *range(500)]) for _ in range(2000)]
     df = spark.createDataFrame([(v,) for v in set(values)], "v int").repartition(7)
     with many_partitions(spark):
-        numbered, n = number_rows(df, [F.col("v").asc_nulls_first()], "id")
+        numbered, n = number_rows(df, [F.col("v").asc_nulls_first()], "id", single_task_rows)
         got = sorted((r.id, r.v) for r in numbered.collect())
     expected_order = sorted(set(values), key=lambda v: (v is not None, v if v is not None else 0))
     assert n == len(expected_order)
