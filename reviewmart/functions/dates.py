@@ -12,8 +12,8 @@ LOG_DATE_PATTERN = "^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 LOG_DATE_FORMAT = "MM-dd-yyyy"
 
 # Invoice times: month-first M/d/yyyy H:mm, or yyyy-MM-dd HH:mm:ss.
-_MONTH_FIRST = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-_ISO = "^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_MONTH_FIRST = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+_ISO = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def parse_log_date(text: Column) -> Column:
@@ -21,32 +21,21 @@ def parse_log_date(text: Column) -> Column:
     return F.when(text.rlike(LOG_DATE_PATTERN), F.try_to_date(text, LOG_DATE_FORMAT))
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+def parse_invoice_time(text: Column) -> Column:
+    """Timestamp without zone of a month-first or ISO invoice time; NULL when absent or invalid.
 
+    The text is checked against each format once and split into its numeric
+    fields once; building the timestamp from the fields yields NULL for times
+    that do not exist (February 30th, 24:00) whatever the session time zone.
+    """
+    parts = F.split(text, "[^0-9]", -1)
 
-def parse_invoice_time(text: Column) -> Column:
-    """Timestamp without zone of a month-first or ISO invoice time; NULL when absent or invalid."""
-    month_first = F.try_make_timestamp_ntz(
-        _part(text, _MONTH_FIRST, 3),
-        _part(text, _MONTH_FIRST, 1),
-        _part(text, _MONTH_FIRST, 2),
-        _part(text, _MONTH_FIRST, 4),
-        _part(text, _MONTH_FIRST, 5),
-        F.lit(0),
-    )
-    iso_seconds = _part(text, _ISO, 6)
-    iso = F.try_make_timestamp_ntz(
-        _part(text, _ISO, 1),
-        _part(text, _ISO, 2),
-        _part(text, _ISO, 3),
-        _part(text, _ISO, 4),
-        _part(text, _ISO, 5),
-        iso_seconds,
-    )
-    return F.when(text.rlike(_MONTH_FIRST), month_first).when(
-        text.rlike(_ISO) & (iso_seconds < 60), iso
-    )
+    def num(i: int) -> Column:
+        return F.get(parts, i).cast("int")
+
+    month_first = F.try_make_timestamp_ntz(num(2), num(0), num(1), num(3), num(4), F.lit(0))
+    iso = F.try_make_timestamp_ntz(num(0), num(1), num(2), num(3), num(4), num(5))
+    return F.when(text.rlike(_MONTH_FIRST), month_first).when(text.rlike(_ISO) & (num(5) < 60), iso)
 
 
 def is_bad_invoice_time(text: Column) -> Column:
