@@ -60,8 +60,13 @@ def csv_scan_typed(
     schema: T.StructType,
     multi_line: bool = True,
     timestamp_ntz_format: str | None = None,
+    max_lengths: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """A headed CSV loaded by position into a declared schema; a bad value fails the read."""
+    """A headed CSV loaded by position into a declared schema; a bad value fails the read.
+
+    ``max_lengths`` declares character limits of text columns (like
+    ``VARCHAR(n)``); a longer value fails the job when the rows are read.
+    """
     reader = (
         spark.read.schema(schema)
         .option("header", "true")
@@ -71,7 +76,12 @@ def csv_scan_typed(
     )
     if timestamp_ntz_format:
         reader = reader.option("timestampNTZFormat", timestamp_ntz_format)
-    return reader.csv(path)
+    df = reader.csv(path)
+    for column, limit in (max_lengths or {}).items():
+        too_long = F.length(F.col(column)) > F.lit(limit)
+        message = F.concat(F.lit(f"{column} exceeds {limit} characters: "), F.col(column))
+        df = df.withColumn(column, F.when(too_long, F.raise_error(message)).otherwise(F.col(column)))
+    return df
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
