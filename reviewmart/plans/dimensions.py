@@ -10,12 +10,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import business, dates
-from ..operators.keys import number_rows, rank_distinct_values
+from ..operators.keys import SINGLE_TASK_ROWS, number_rows, rank_distinct_values
+from ..session import checkpoint
 from ..sources import files
 from . import layout as L
 
@@ -48,6 +49,44 @@ def build_dimension(logs: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, in
     return numbered.select(spec.key, spec.column, *[c.alias(k) for k, c in extras.items()]), n
 
 
+def build_dimensions(logs: DataFrame) -> dict[str, tuple[DataFrame, int]]:
+    """All five dimensions from one pass over the logs.
+
+    Each log contributes one (dimension, value) pair per dimension; the
+    distinct pairs (combined map-side) are checkpointed once, their sizes
+    checked, and numbered per dimension -- in one ordered window per
+    dimension while every dimension is within the single-task bound,
+    otherwise dimension by dimension with the distributed numbering.
+    """
+    pairs = [
+        F.struct(
+            F.lit(name).alias("dim"),
+            (F.lit(None).cast("string") if spec.column == "log_date" else F.col(spec.column)).alias("text"),
+            (F.col(spec.column) if spec.column == "log_date" else F.lit(None).cast("date")).alias("day"),
+        )
+        for name, spec in DIMENSIONS.items()
+    ]
+    values = checkpoint(logs.select(F.explode(F.array(*pairs)).alias("p")).select("p.*").distinct())
+    sizes = {r["dim"]: r["n"] for r in values.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).collect()}
+    order = [F.col("text").asc_nulls_first(), F.col("day").asc_nulls_first()]
+    if max(sizes.values(), default=0) <= SINGLE_TASK_ROWS:
+        numbered = checkpoint(
+            values.withColumn("key", F.row_number().over(Window.partitionBy("dim").orderBy(*order)).cast("bigint"))
+        )
+        parts = {name: numbered.filter(F.col("dim") == name) for name in DIMENSIONS}
+    else:
+        parts = {
+            name: number_rows(values.filter(F.col("dim") == name), order, "key")[0] for name in DIMENSIONS
+        }
+    out = {}
+    for name, spec in DIMENSIONS.items():
+        value = F.col("day") if spec.column == "log_date" else F.col("text")
+        dim = parts[name].select(F.col("key").alias(spec.key), value.alias(spec.column))
+        extras = spec.extras(F.col(spec.column)) if spec.extras else {}
+        out[name] = (dim.select(spec.key, spec.column, *[c.alias(k) for k, c in extras.items()]), sizes.get(name, 0))
+    return out
+
+
 def publish_dimension(
     spark: SparkSession, logs: DataFrame, spec: DimensionSpec, layout: L.WarehouseLayout
 ) -> tuple[DataFrame, int]:
@@ -61,8 +100,13 @@ def publish_dimension(
 def publish_dimensions(
     spark: SparkSession, logs: DataFrame, layout: L.WarehouseLayout
 ) -> dict[str, tuple[DataFrame, int]]:
-    """All five dimensions of one run."""
-    return {name: publish_dimension(spark, logs, spec, layout) for name, spec in DIMENSIONS.items()}
+    """All five dimensions of one run, each written replacing earlier contents."""
+    out = {}
+    for name, (dim, n) in build_dimensions(logs).items():
+        path = layout.path(DIMENSIONS[name].table)
+        files.parquet_overwrite(dim, path)
+        out[name] = (files.parquet_scan(spark, path), n)
+    return out
 
 
 def merge_location_dimension(existing: DataFrame, logs: DataFrame) -> DataFrame:

@@ -107,8 +107,7 @@ def refresh_fact(
     ``logs``, ``reviews`` and ``purchases`` are the full staged tables after
     the arrival; ``new_*`` are the staged rows that arrived.
     """
-    dims = {name: D.build_dimension(logs, spec) for name, spec in D.DIMENSIONS.items()}
-    dims = {name: (checkpoint(dim), rows) for name, (dim, rows) in dims.items()}
+    dims = D.build_dimensions(logs)
     touched = checkpoint(touched_combinations(logs, reviews, new_logs, new_reviews, new_purchases))
     touched_rows = touched.count()
     affected_logs = _null_safe_match(logs, broadcast_if_small(touched, touched_rows), VALUE_COLUMNS, "left_semi")

@@ -158,7 +158,7 @@ def fact_invariants_check(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _lazy_dimensions(logs: DataFrame) -> facts.DimensionSet:
-    return {name: D.build_dimension(logs, spec) for name, spec in D.DIMENSIONS.items()}
+    return D.build_dimensions(logs)
 
 
 def review_log_detail(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -153,3 +153,17 @@ def test_catalog_names_show_rewritten_folders(golden, spark):
     counts = {r.table_name: r.row_count for r in W.register_staging_tables(spark, layout).collect()}
     assert counts == {L.STG_LOG: 6, L.STG_REVIEW: 6, L.STG_PURCHASE: 5}
     assert spark.table(L.STG_PURCHASE).filter(F.col("customer_id").isNull()).count() == 1
+
+
+def test_dimensions_numbered_distributed_match(golden, monkeypatch):
+    from reviewmart.plans import dimensions as D
+
+    _, _, built = golden
+    def key(row):
+        return tuple((v is not None, v if v is not None else 0) for v in row)
+
+    single = {name: sorted((tuple(r) for r in dim.collect()), key=key) for name, (dim, _) in D.build_dimensions(built.logs).items()}
+    monkeypatch.setattr(D, "SINGLE_TASK_ROWS", 0)
+    spread = {name: sorted((tuple(r) for r in dim.collect()), key=key) for name, (dim, _) in D.build_dimensions(built.logs).items()}
+    assert single == spread
+    assert single["location"][0][:2] == (1, None)
