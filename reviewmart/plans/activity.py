@@ -89,22 +89,35 @@ def review_running_totals(logs: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def monthly_review_trend(logs: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per month of log date: logged reviews, positive ones and distinct reviewers."""
-    dated = logs.filter(F.col("log_date").isNotNull()).select("log_id", "log_date")
-    joined = dated.filter(F.col("log_id").isNotNull()).join(
-        reviews.filter(F.col("id_review").isNotNull()).select("id_review", "cid", "positive_review"),
-        F.col("log_id") == F.col("id_review"),
-    )
-    per_month = joined.groupBy(
-        F.year("log_date").cast("int").alias("year"), F.month("log_date").cast("int").alias("month")
-    ).agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count(F.when(F.col("positive_review") == 1, 1)).alias("positive"),
-        F.count_distinct("cid").alias("reviewers"),
+    """Per month of log date: logged reviews, positive ones and distinct reviewers.
+
+    Both sides are reduced before they meet -- logs to (id, month) counts,
+    reviews to (id, reviewer) counts -- and the join multiplies counts, so
+    an id repeated on both sides never fans out row by row.
+    """
+    year = F.year("log_date").cast("int").alias("year")
+    month = F.month("log_date").cast("int").alias("month")
+    dated = logs.filter(F.col("log_date").isNotNull())
+    log_counts = (
+        dated.filter(F.col("log_id").isNotNull())
+        .groupBy("log_id", year, month)
+        .agg(F.count(F.lit(1)).alias("nl"))
+    )
+    review_counts = (
+        reviews.filter(F.col("id_review").isNotNull())
+        .groupBy("id_review", "cid")
+        .agg(F.count(F.lit(1)).alias("nr"), F.sum("positive_review").alias("np"))
+    )
+    per_month = (
+        log_counts.join(review_counts, F.col("log_id") == F.col("id_review"))
+        .groupBy("year", "month")
+        .agg(
+            F.sum(F.col("nl") * F.col("nr")).alias("reviews"),
+            F.sum(F.col("nl") * F.col("np")).alias("positive"),
+            F.count_distinct("cid").alias("reviewers"),
+        )
     )
-    months = dated.select(
-        F.year("log_date").cast("int").alias("year"), F.month("log_date").cast("int").alias("month")
-    ).distinct()
+    months = dated.select(year, month).distinct()
     out = months.join(per_month, ["year", "month"], "left")
     return out.select(
         "year",

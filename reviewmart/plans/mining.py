@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.business import is_cancellation
 from ..operators import baskets as B
 from ..operators.graph import connected_components
-from ..operators.joins import left_join_nonnull_key
 
 DEFAULT_MIN_SUPPORT = 0.01
 DEFAULT_MIN_CONFIDENCE = 0.3
@@ -50,14 +49,9 @@ def association_rules(
 
 def shared_phone_clusters(logs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviewers linked through logs that share a phone number, grouped transitively."""
-    linked = left_join_nonnull_key(
-        logs.select("log_id", "phone_number"),
-        reviews.filter(F.col("id_review").isNotNull()).select("id_review", "cid"),
-        "log_id",
-        "id_review",
-        ["cid"],
-    ).filter(F.col("cid").isNotNull() & F.col("phone_number").isNotNull())
-    edges = linked.select("cid", "phone_number")
+    phones = logs.filter(F.col("log_id").isNotNull() & F.col("phone_number").isNotNull()).select("log_id", "phone_number").distinct()
+    reviewers = reviews.filter(F.col("id_review").isNotNull() & F.col("cid").isNotNull()).select("id_review", "cid").distinct()
+    edges = phones.join(reviewers, F.col("log_id") == F.col("id_review")).select("cid", "phone_number").distinct()
     components = connected_components(edges, "cid", "phone_number")
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return components.join(sizes, "component").select(

@@ -164,10 +164,18 @@ def review_text_profile(raw_reviews: DataFrame) -> DataFrame:
 
 
 def late_logs(logs: DataFrame, allowance_days: int = 7) -> DataFrame:
-    """Logs dated more than ``allowance_days`` before the latest date among smaller log ids."""
+    """Logs dated more than ``allowance_days`` before the latest date among smaller log ids.
+
+    The ordered scan runs over distinct log ids (the latest date before an id
+    does not depend on its repeats), so an id logged very many times is one
+    row in the scan; the result then joins back to every staged row.
+    """
     dated = logs.filter(F.col("log_id").isNotNull() & F.col("log_date").isNotNull()).select("log_id", "log_date")
-    scanned = running_max_before(dated, "log_id", "log_date", "latest_before")
+    per_id = dated.groupBy("log_id").agg(F.max("log_date").alias("id_latest"))
+    scanned = running_max_before(per_id, "log_id", "id_latest", "latest_before").select("log_id", "latest_before")
     days = F.datediff(F.col("latest_before"), F.col("log_date"))
-    return scanned.filter(days > allowance_days).select(
-        "log_id", "log_date", "latest_before", days.cast("int").alias("days_late")
+    return (
+        dated.join(scanned.filter(F.col("latest_before").isNotNull()), "log_id")
+        .filter(days > allowance_days)
+        .select("log_id", "log_date", "latest_before", days.cast("int").alias("days_late"))
     )

@@ -159,3 +159,35 @@ def test_review_log_detail(spark, case):
 def test_log_reports(spark, case, name):
     input_dir, con = case
     check(getattr(Q, name)(spark, input_dir), con, REPORT_SQL[name])
+
+
+def test_shared_phone_clusters(spark, case):
+    input_dir, con = case
+    edges = con.sql(
+        """SELECT DISTINCT r.cid, l.phone_number FROM stg_log l JOIN stg_movie_review r ON l.log_id = r.id_review
+           WHERE r.cid IS NOT NULL AND l.phone_number IS NOT NULL"""
+    ).fetchall()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_phone = {}
+    for cid, phone in edges:
+        find(cid)
+        by_phone.setdefault(phone, []).append(cid)
+    for members in by_phone.values():
+        for other in members[1:]:
+            a, b = find(other), find(members[0])
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for cid in parent:
+        groups.setdefault(find(cid), []).append(cid)
+    expected = {(cid, min(g), len(g)) for g in groups.values() for cid in g}
+    got = {tuple(r) for r in Q.shared_phone_clusters(spark, input_dir).collect()}
+    assert got == expected
