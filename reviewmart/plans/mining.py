@@ -19,7 +19,7 @@ def invoice_baskets(purchases: DataFrame) -> DataFrame:
         purchases,
         basket=F.col("invoice_number"),
         item=F.col("stock_code"),
-        keep=~F.col("invoice_number").startswith("C"),
+        keep=~is_cancellation(),
     )
 
 

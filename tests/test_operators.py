@@ -223,7 +223,6 @@ def test_near_duplicates_find_close_pairs_only(spark, small):
 
 
 def test_versioned_table_replays_and_resumes(spark, scratch):
-    schema = "k long, v decimal(38,3)"
     from pyspark.sql import types as T
 
     st = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.DecimalType(38, 3))])
@@ -242,4 +241,3 @@ def test_versioned_table_replays_and_resumes(spark, scratch):
     assert table.current_version() == 1
     assert table.merge("b3", b3, combine)
     assert {r.k for r in table.read().collect()} == {1, None, 2, 3, 9}
-    assert schema
