@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,10 +197,18 @@ def _publish(spark: SparkSession, df: DataFrame, layout: L.WarehouseLayout, name
 def publish_logs(
     spark: SparkSession, raw_logs: DataFrame, layout: L.WarehouseLayout, strict: bool = False
 ) -> DataFrame:
-    """Write the log staging table and its quarantine; return the staged rows read back."""
-    parsed = parse_logs(raw_logs)
-    files.parquet_overwrite(log_quarantine(parsed), layout.path(L.QUARANTINE_LOG))
-    return _publish(spark, staged_logs(parsed, strict=strict), layout, L.STG_LOG)
+    """Write the log staging table and its quarantine; return the staged rows read back.
+
+    Both outputs come from one parse of each document: the parsed rows are
+    kept on the executors' disks between the two writes (a lost block is
+    parsed again from its lineage).
+    """
+    parsed = parse_logs(raw_logs).persist(StorageLevel.DISK_ONLY)
+    try:
+        files.parquet_overwrite(log_quarantine(parsed), layout.path(L.QUARANTINE_LOG))
+        return _publish(spark, staged_logs(parsed, strict=strict), layout, L.STG_LOG)
+    finally:
+        parsed.unpersist()
 
 
 def publish_reviews(
