@@ -16,6 +16,17 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
 
 
+def _ensure_namespace_near(spark: SparkSession, name: str, path: str) -> None:
+    """Create the table's namespace if absent, located beside the table's folder
+    (so no folder appears under the process's working directory)."""
+    if "." not in name:
+        return
+    namespace = name.split(".")[0]
+    if not spark.catalog.databaseExists(namespace):
+        parent = path.rstrip("/").rsplit("/", 1)[0]
+        create_namespace(spark, namespace, f"{parent}/_catalog/{namespace}.db")
+
+
 def _table_location(spark: SparkSession, name: str) -> str | None:
     if not spark.catalog.tableExists(name):
         return None
@@ -40,9 +51,7 @@ def external_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
     Registering the same folder again only refreshes the name, so a rewritten
     folder shows its new contents; a different folder replaces the registration.
     """
-    namespace = name.split(".")[0] if "." in name else None
-    if namespace:
-        create_namespace(spark, namespace)
+    _ensure_namespace_near(spark, name, path)
     if _same_path(_table_location(spark, name), path):
         spark.catalog.refreshTable(name)
     else:
@@ -57,8 +66,7 @@ def external_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
 
 def create_table_if_absent(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
     """Create a namespace and a typed Parquet table at ``path`` unless the table exists."""
-    if "." in name:
-        create_namespace(spark, name.split(".")[0])
+    _ensure_namespace_near(spark, name, path)
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
@@ -70,6 +78,5 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
 
 def materialize_table(df: DataFrame, name: str, path: str) -> None:
     """Store a result as a named table at ``path``, creating it or replacing its contents."""
-    if "." in name:
-        create_namespace(df.sparkSession, name.split(".")[0])
+    _ensure_namespace_near(df.sparkSession, name, path)
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
