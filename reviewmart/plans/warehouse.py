@@ -42,6 +42,26 @@ def read_raw_inputs(spark: SparkSession, input_dir: str) -> RawInputs:
     )
 
 
+def read_raw_csv_inputs(spark: SparkSession, input_dir: str) -> RawInputs:
+    """Raw inputs delivered as headed CSV files ``log_reviews.csv``, ``movie_review.csv``
+    and ``user_purchase.csv`` (files or folders of files).
+
+    Columns are bound by header name and cast to the raw types; quoted fields
+    may hold commas, quotes and line breaks (pretty-printed XML, review
+    text). A value that does not fit its type fails the read.
+    """
+    base = input_dir.rstrip("/")
+
+    def typed(schema: T.StructType) -> dict[str, T.DataType]:
+        return {f.name: f.dataType for f in schema.fields}
+
+    return RawInputs(
+        logs=spread(files.csv_scan_by_name(spark, f"{base}/log_reviews.csv", typed(schemas.RAW_LOG))),
+        reviews=spread(files.csv_scan_by_name(spark, f"{base}/movie_review.csv", typed(schemas.RAW_REVIEW))),
+        purchases=spread(files.csv_scan_by_name(spark, f"{base}/user_purchase.csv", typed(schemas.RAW_PURCHASE))),
+    )
+
+
 TABLE_COUNTS_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )

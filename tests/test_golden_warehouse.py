@@ -167,3 +167,25 @@ def test_dimensions_numbered_distributed_match(golden, monkeypatch):
     spread = {name: sorted((tuple(r) for r in dim.collect()), key=key) for name, (dim, _) in D.build_dimensions(built.logs).items()}
     assert single == spread
     assert single["location"][0][:2] == (1, None)
+
+
+def test_refresh_from_csv_equals_refresh_from_parquet(spark, small, tmp_path):
+    import csv
+
+    import duckdb
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    for name in ("log_reviews", "movie_review", "user_purchase"):
+        rel = duckdb.sql(f"SELECT * FROM read_parquet('{small}/{name}.parquet')")
+        with open(folder / f"{name}.csv", "w", encoding="utf-8", newline="") as handle:
+            writer = csv.writer(handle, quoting=csv.QUOTE_STRINGS)
+            writer.writerow(rel.columns)
+            writer.writerows(rel.fetchall())
+    from_csv = W.refresh_warehouse(spark, W.read_raw_csv_inputs(spark, str(folder)), L.WarehouseLayout(str(tmp_path / "a")), as_of=AS_OF)
+    from_parquet = W.refresh_warehouse(spark, W.read_raw_inputs(spark, small), L.WarehouseLayout(str(tmp_path / "b")), as_of=AS_OF)
+    from compare import normalize_rows
+
+    assert normalize_rows(from_csv.fact.collect()) == normalize_rows(from_parquet.fact.collect())
+    assert normalize_rows(from_csv.purchases.collect()) == normalize_rows(from_parquet.purchases.collect())
+    assert normalize_rows(from_csv.logs.collect()) == normalize_rows(from_parquet.logs.collect())
