@@ -4,8 +4,9 @@ One ``from_xml`` call parses a whole document; every field is declared as an
 array at both the ``log`` level and the element level, so repeated elements
 keep document order and the first non-empty text can be picked. Surrounding
 spaces are kept. Malformed documents land in a corrupt-record field instead
-of failing, and the root element name is checked separately because
-``from_xml`` ignores it.
+of failing; the root element name, and that nothing but white space,
+comments or processing instructions follows the root, are checked
+separately because ``from_xml`` reads the first element and ignores the rest.
 """
 
 from __future__ import annotations
@@ -49,6 +50,13 @@ _OPTIONS = {
 # Name of the first element, after an optional XML declaration and comments.
 _ROOT_PATTERN = r"(?s)^\s*(?:<\?xml.*?\?>)?\s*(?:<!--.*?-->\s*)*<([^\s/>!?]+)"
 
+# The root element (self-closing, or up to the last end tag of its name) may be
+# followed only by white space, comments and processing instructions.
+_NOTHING_AFTER_ROOT = (
+    r"(?s)^\s*(?:<\?xml.*?\?>)?\s*(?:<!--.*?-->\s*)*<([^\s/>!?]+)(?:[^>]*/>|.*</\1\s*>)"
+    r"(?:\s|<!--.*?-->|<\?.*?\?>)*$"
+)
+
 # Document status values; None means usable.
 NULL_DOCUMENT = "null_document"
 NOT_WELL_FORMED = "not_well_formed"
@@ -69,7 +77,10 @@ def document_problem(doc: Column, parsed: Column) -> Column:
     """First reason a document cannot be used, or NULL when it can."""
     return (
         F.when(doc.isNull(), F.lit(NULL_DOCUMENT))
-        .when(parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull(), F.lit(NOT_WELL_FORMED))
+        .when(
+            parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull() | ~doc.rlike(_NOTHING_AFTER_ROOT),
+            F.lit(NOT_WELL_FORMED),
+        )
         .when(root_tag(doc) != F.lit(ROOT_TAG), F.lit(WRONG_ROOT))
     )
 

@@ -108,6 +108,11 @@ def test_xml_declaration_and_pretty_printing(spark):
 def test_xml_problems(spark):
     assert xml_row(spark, None).problem == xmlf.NULL_DOCUMENT
     assert xml_row(spark, "<reviewlog><log><device>a</device></log>").problem == xmlf.NOT_WELL_FORMED
+    # Made-up damaged documents: text after the root, an unclosed element.
+    assert xml_row(spark, "<reviewlog><log><device>a</device></log></reviewlog>junk").problem == xmlf.NOT_WELL_FORMED
+    assert xml_row(spark, "<reviewlog><log><device>a</device></reviewlog>").problem == xmlf.NOT_WELL_FORMED
+    trailing = xml_row(spark, "<reviewlog><log><device>a</device></log></reviewlog>\n <!-- end -->\n")
+    assert trailing.problem is None and trailing.device == "a"
     wrong = xml_row(spark, "<reviewLog><log><device>a</device></log></reviewLog>")
     assert wrong.problem == xmlf.WRONG_ROOT
     assert wrong.device is None
