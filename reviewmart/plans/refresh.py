@@ -52,6 +52,27 @@ def fact_rollup_region_device(fact: DataFrame, dims: facts.DimensionSet) -> Data
     )
 
 
+def region_monthly_summary(fact: DataFrame, dims: facts.DimensionSet) -> DataFrame:
+    """Fact measures per calendar month of the log date and region (NULL month for undated logs)."""
+    date, date_rows = dims["date"]
+    location, location_rows = dims["location"]
+    labelled = fact.join(
+        broadcast_if_small(date.select("id_dim_date", "year", "month"), date_rows), "id_dim_date", "left"
+    ).join(broadcast_if_small(location.select("id_dim_location", "region"), location_rows), "id_dim_location", "left")
+    region = F.coalesce(F.col("region"), F.lit("East"))
+    per_month = labelled.groupBy(
+        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), region.alias("region")
+    ).agg(
+        F.sum("review_count").cast("bigint").alias("reviews"),
+        F.coalesce(F.sum("review_score"), F.lit(0)).cast("bigint").alias("positive"),
+        F.sum("amount_collected").cast(schemas.AMOUNT).alias("reviewer_spend"),
+    )
+    rate = F.when(F.col("reviews") > 0, F.col("positive").cast("double") / F.col("reviews"))
+    return per_month.withColumn("positive_rate", rate).select(
+        "year", "month", "region", "reviews", "positive", "positive_rate", "reviewer_spend"
+    )
+
+
 def _values_of(fact: DataFrame, dims: facts.DimensionSet) -> DataFrame:
     """Fact rows with the dimension values in place of their keys."""
     out = fact

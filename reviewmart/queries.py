@@ -463,3 +463,13 @@ def fact_rollup_region_device(spark: SparkSession, input_dir: str) -> DataFrame:
 def review_topic_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     """The leading words of each review topic."""
     return ML.review_topic_terms(_raw(spark, input_dir).reviews)
+
+
+def region_monthly_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Logged reviews, positive share and reviewers' spend per month and region, from the fact."""
+    raw = _raw(spark, input_dir)
+    logs = staging.stg_log_review(raw.logs)
+    reviews = staging.stg_movie_review(raw.reviews)
+    spend = facts.customer_spend(staging.stg_user_purchase(raw.purchases))
+    dims = _lazy_dimensions(logs)
+    return R.region_monthly_summary(facts.fact_measures(logs, reviews, spend, dims), dims)

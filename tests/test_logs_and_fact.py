@@ -58,6 +58,16 @@ FROM (
 """
 
 REPORT_SQL = {
+    "region_monthly_summary": f"""SELECT CAST(year(dd.log_date) AS INT), CAST(month(dd.log_date) AS INT),
+        CASE WHEN dl.location IN ('Alaska','Arizona','California','Colorado','Hawaii','Idaho','Montana','Nevada',
+             'New Mexico','Oregon','Utah','Washington','Wyoming') THEN 'West' ELSE 'East' END AS region,
+        CAST(sum(cnt) AS BIGINT) AS reviews, CAST(coalesce(sum(score), 0) AS BIGINT) AS positive,
+        CASE WHEN sum(cnt) > 0 THEN CAST(coalesce(sum(score), 0) AS DOUBLE) / sum(cnt) END,
+        CAST(sum(amount) AS DECIMAL(38,3))
+        FROM ({FACT_SQL}) f
+        LEFT JOIN ({DIMENSION_SQL['dim_date']}) dd ON f.id_dim_date = dd.id_dim_date
+        LEFT JOIN ({DIMENSION_SQL['dim_location']}) dl ON f.id_dim_location = dl.id_dim_location
+        GROUP BY 1, 2, 3""",
     "fact_rollup_region_device": f"""SELECT CAST(CASE grouping(region, device) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INT),
         region, device, CAST(sum(cnt) AS BIGINT), CAST(sum(score) AS BIGINT), CAST(sum(amount) AS DECIMAL(38,3))
         FROM (SELECT f.*, l.region, d.device FROM ({FACT_SQL}) f
