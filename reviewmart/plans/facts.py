@@ -7,8 +7,11 @@ combination of the five keys: summed spend (added once per joined review, so
 it is not revenue), summed positive flags and the count of joined reviews.
 
 Plan: reviews are first reduced to one row per review id (spend, flags and
-count summed), so the join with the logs is one-to-one, no hot review id can
-fan out, and the per-id aggregate's hash partitioning serves the join.
+count summed), so the join with the logs is one-to-one and no hot review id
+can fan out. Keys that are hot on the probing side (a log id repeated very
+often, a reviewer with a large share of the reviews) are salted, because
+adaptive execution cannot split a skewed join partition whose other side is
+an aggregate.
 Dimension keys join map-side from size-checked broadcasts; NULL join keys
 bypass the shuffles.
 """
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import business, dates
-from ..operators.joins import left_join_nonnull_key, lookup_keys
+from ..operators.joins import left_join_salted, lookup_keys
 from ..operators.keys import number_rows
 from ..sources import files
 from . import dimensions as D
@@ -40,7 +43,7 @@ def customer_spend(purchases: DataFrame) -> DataFrame:
 
 def reviews_with_spend(reviews: DataFrame, spend: DataFrame) -> DataFrame:
     """Staged reviews with their reviewer's spend (NULL for a NULL or unknown cid)."""
-    return left_join_nonnull_key(
+    return left_join_salted(
         reviews.select("cid", "id_review", "positive_review"),
         spend,
         "cid",
@@ -72,7 +75,7 @@ def fact_measures(logs: DataFrame, reviews: DataFrame, spend: DataFrame, dims: D
     """The fact's five keys and three measures, before numbering."""
     keyed = keyed_logs(logs.select("log_id", "log_date", "location", "device", "os", "browser"), dims)
     keyed = keyed.select("log_id", *schemas.FACT_KEYS)
-    measured = left_join_nonnull_key(
+    measured = left_join_salted(
         keyed, review_measures(reviews, spend), "log_id", "id_review", ["r_amount", "r_score", "r_count"]
     )
     return measured.groupBy(*schemas.FACT_KEYS).agg(
@@ -106,7 +109,7 @@ def fact_movie_analytics(
 def review_log_detail(logs: DataFrame, reviews: DataFrame, spend: DataFrame, dims: DimensionSet) -> DataFrame:
     """Each log paired with each of its reviews (or one row without), with keys and spend."""
     keyed = keyed_logs(logs, dims)
-    detailed = left_join_nonnull_key(
+    detailed = left_join_salted(
         keyed,
         reviews_with_spend(reviews.filter(F.col("id_review").isNotNull()), spend),
         "log_id",
