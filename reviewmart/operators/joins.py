@@ -13,6 +13,24 @@ from ..session import broadcast_if_small, checkpoint
 HOT_KEY_ROWS = 1_000_000
 # Number of salts a hot key's rows are spread over.
 SALT_BUCKETS = 32
+# A group with more than this share of all rows is broadcast; fewer than 1,000 groups can be.
+LARGE_GROUP_SHARE = 1e-3
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` LEFT JOIN ``groups`` on ``key``, of which ``groups`` has unique values.
+
+    ``size`` counts a group's rows. The rows of large groups stay where they
+    are and get their group by a broadcast, whose size the share bounds; all
+    other rows meet their groups in a shuffle. Pass materialised tables: both
+    are read more than once.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = groups.filter(F.col(size) > total * LARGE_GROUP_SHARE)
+    small = groups.filter(F.col(size) <= total * LARGE_GROUP_SHARE)
+    in_large = rows.join(F.broadcast(large), key)
+    others = rows.join(F.broadcast(large.select(key)), key, "left_anti").join(small, key, "left")
+    return in_large.unionByName(others)
 
 
 def left_join_nonnull_key(
