@@ -17,7 +17,7 @@ SALT_BUCKETS = 32
 LARGE_GROUP_SHARE = 1e-3
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str | list[str], size: str) -> DataFrame:
     """``rows`` LEFT JOIN ``groups`` on ``key``, of which ``groups`` has unique values.
 
     ``size`` counts a group's rows. The rows of large groups stay where they
@@ -25,11 +25,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     other rows meet their groups in a shuffle. Pass materialised tables: both
     are read more than once.
     """
+    keys = [key] if isinstance(key, str) else key
     total = groups.agg(F.sum(size)).first()[0] or 0
     large = groups.filter(F.col(size) > total * LARGE_GROUP_SHARE)
     small = groups.filter(F.col(size) <= total * LARGE_GROUP_SHARE)
-    in_large = rows.join(F.broadcast(large), key)
-    others = rows.join(F.broadcast(large.select(key)), key, "left_anti").join(small, key, "left")
+    in_large = rows.join(F.broadcast(large), keys)
+    others = rows.join(F.broadcast(large.select(*keys)), keys, "left_anti").join(small, keys, "left")
     return in_large.unionByName(others)
 
 
