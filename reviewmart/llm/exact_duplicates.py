@@ -46,8 +46,8 @@ def _copies(entries: DataFrame) -> DataFrame:
     """For each text that several rows have: its digest, the row that stays and the number of rows."""
     together = entries
     for keys in (["length"], ["length", "head"]):
-        shared = together.groupBy(*keys).agg(F.sum("n").alias("rows")).filter("rows > 1").drop("rows")
-        together = together.join(shared, keys, "left_semi")
+        shared = checkpoint(together.groupBy(*keys).agg(F.sum("n").alias("rows")).filter("rows > 1"))
+        together = join_groups(together, shared, keys, "rows").filter("rows IS NOT NULL").drop("rows")
     order = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"))
     first = F.min_by(F.struct("doc_id", "n_chars"), order)
     grouped = together.groupBy("text_sha256").agg(first.alias("first"), F.sum("n").alias("group_size"))
