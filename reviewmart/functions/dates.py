@@ -8,12 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Log dates are two-digit month, two-digit day and four-digit year.
-LOG_DATE_PATTERN = "^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+LOG_DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 LOG_DATE_FORMAT = "MM-dd-yyyy"
 
 # Invoice times: month-first M/d/yyyy H:mm, or yyyy-MM-dd HH:mm:ss.
-_MONTH_FIRST = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
-_ISO = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_MONTH_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_log_date(text: Column) -> Column:

@@ -54,9 +54,12 @@ _ROOT_PATTERN = r"(?s)^\s*(?:<\?xml.*?\?>)?\s*(?:<!--.*?-->\s*)*<([^\s/>!?]+)"
 # followed only by white space, comments and processing instructions.
 _NOTHING_AFTER_ROOT = (
     r"(?s)^\s*(?:<\?xml.*?\?>)?\s*(?:<!--.*?-->\s*)*<([^\s/>!?]+)(?:[^>]*/>|.*</\1\s*>)"
-    r"(?:\s|<!--.*?-->|<\?.*?\?>)*$"
+    r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
 )
 
+# An end tag of the root with another start tag of it after: two documents in one text.
+_SECOND_ROOT = rf"(?s)</{ROOT_TAG}\s*>.*<{ROOT_TAG}[\s/>]"
+
 # Document status values; None means usable.
 NULL_DOCUMENT = "null_document"
 NOT_WELL_FORMED = "not_well_formed"
@@ -78,16 +81,19 @@ def document_problem(doc: Column, parsed: Column) -> Column:
     return (
         F.when(doc.isNull(), F.lit(NULL_DOCUMENT))
         .when(
-            parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull() | ~doc.rlike(_NOTHING_AFTER_ROOT),
+            parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull() | ~doc.rlike(_NOTHING_AFTER_ROOT) | doc.rlike(_SECOND_ROOT),
             F.lit(NOT_WELL_FORMED),
         )
         .when(root_tag(doc) != F.lit(ROOT_TAG), F.lit(WRONG_ROOT))
     )
 
 
-def first_text(parsed: Column, element: str) -> Column:
-    """Text of the first non-empty ``element`` child of any ``log``, in document order."""
+def first_text(doc: Column, parsed: Column, element: str) -> Column:
+    """Text of the first non-empty ``element`` child of any ``log``, in document order.
+
+    ``from_xml`` takes names in any case, so the text must have the tags as they are written here.
+    """
     per_log = F.transform(parsed["log"], lambda entry: entry[element])
     texts = F.flatten(F.array_compact(per_log))
     non_empty = F.filter(texts, lambda t: t != F.lit(""))
-    return F.get(non_empty, 0)
+    return F.when(doc.contains("<log") & doc.contains(f"<{element}"), F.get(non_empty, 0))

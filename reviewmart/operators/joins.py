@@ -11,8 +11,6 @@ from ..session import broadcast_if_small, checkpoint
 
 # A join key with at least this many rows on the probing side is salted.
 HOT_KEY_ROWS = 1_000_000
-# Number of salts a hot key's rows are spread over.
-SALT_BUCKETS = 32
 # A group with more than this share of all rows is broadcast; fewer than 1,000 groups can be.
 LARGE_GROUP_SHARE = 1e-3
 
@@ -63,38 +61,38 @@ def left_join_salted(
     right_key: str,
     right_columns: Sequence[str],
     hot_rows: int | None = None,
-    buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` like :func:`left_join_nonnull_key`, safe for hot keys on the left.
 
     Keys with at least ``hot_rows`` left rows are found with one aggregation
     (combined map-side); there are at most (left rows / ``hot_rows``) of them,
-    so that list is broadcast. A hot key's left rows are spread over
-    ``buckets`` salts by a hash of the whole row and its right rows are
-    copied once per salt, so every left/right pair still meets exactly once
-    while no task receives a whole hot key. NULL keys bypass the join.
+    so that list is broadcast. A hot key's left rows are spread over salts by
+    a hash of the whole row, one salt for every ``hot_rows / 4`` of them, and
+    its right rows are copied once per salt, so every left/right pair still
+    meets exactly once while no task receives a whole hot key. NULL keys
+    bypass the join.
     """
     threshold = HOT_KEY_ROWS if hot_rows is None else hot_rows
     keyed = left.filter(F.col(left_key).isNotNull())
     hot = keyed.groupBy(F.col(left_key).alias("__hk")).agg(F.count(F.lit(1)).alias("__n")).filter(
         F.col("__n") >= threshold
-    ).select("__hk")
+    ).select("__hk", F.ceil(F.col("__n") * 4 / threshold).cast("int").alias("__salts"))
     hot = checkpoint(hot)
     hot_count = hot.count()
     if hot_count == 0:
         return left_join_nonnull_key(left, right, left_key, right_key, right_columns)
-    hot_flag = broadcast_if_small(hot.withColumn("__hot", F.lit(True)), hot_count)
+    hot_flag = broadcast_if_small(hot, hot_count)
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = keyed.join(hot_flag, F.col(left_key) == F.col("__hk"), "left").select(
         *[F.col(c) for c in left.columns],
-        F.when(F.col("__hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).alias("__salt"),
+        F.coalesce(F.pmod(row_hash, F.col("__salts")), F.lit(0)).alias("__salt"),
     )
     r = right.select(F.col(right_key).alias("__rk"), *right_columns)
     salted_right = r.join(hot_flag, F.col("__rk") == F.col("__hk"), "left").select(
         "__rk",
         *right_columns,
         F.explode(
-            F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+            F.sequence(F.lit(0), F.coalesce(F.col("__salts") - 1, F.lit(0)))
         ).alias("__rsalt"),
     )
     matched = salted_left.join(
@@ -138,4 +136,4 @@ def not_exists_in(df: DataFrame, key: Column | str, other: DataFrame, other_key:
     """Rows of ``df`` whose key equals no non-NULL ``other_key``; NULL keys always qualify."""
     k = F.col(key) if isinstance(key, str) else key
     o = other.select(F.col(other_key).alias("__ok")).filter(F.col("__ok").isNotNull())
-    return df.join(o, k == F.col("__ok"), "left_anti")
+    return df.filter(k.isNotNull()).join(o, k == F.col("__ok"), "left_anti").unionByName(df.filter(k.isNull()))

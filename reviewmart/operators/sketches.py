@@ -1,21 +1,13 @@
-"""Mergeable sketches for distinct counts and heavy hitters, with bounded memory per task.
+"""Frequent words with bounded memory per task, by Misra-Gries summaries.
 
-* :func:`approx_distinct_by_group` -- a bottom-k (KMV) sketch per group. Each
-  task keeps at most ``k`` smallest distinct 64-bit hashes per group; the
-  per-task sketches are merged per group. Fewer than ``k`` distinct hashes
-  means the count is exact; otherwise the estimate is (k - 1) / U_k where U_k
-  is the k-th smallest hash scaled to [0, 1). The relative standard error is
-  about 1 / sqrt(k - 2).
-* :func:`approx_top_words` -- Misra-Gries frequent items. Each task keeps at
-  most ``counters`` counters; summing the per-task counters underestimates
-  every item by at most N / (counters + 1) in total.
+Each task keeps at most ``counters`` counters; summing the per-task counters
+underestimates every item by at most N / (counters + 1) in total.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,62 +15,6 @@ from pyspark.sql import types as T
 
 from .ranking import top_rows
 
-DEFAULT_KMV_SIZE = 16384
-_TWO_64 = float(2**64)
-
-
-def _bottom_k_partition(k: int, group_cols: Sequence[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: dict[tuple, np.ndarray] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for key, part in pdf.groupby(list(group_cols), dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                hashes = part["__h"].to_numpy(dtype=np.int64)
-                if key in kept:
-                    hashes = np.concatenate([kept[key], hashes])
-                hashes = np.unique(hashes)
-                kept[key] = hashes[:k]
-        for key, hashes in kept.items():
-            out = pd.DataFrame({"__h": hashes})
-            for name, value in zip(group_cols, key):
-                out[name] = None if (isinstance(value, float) and np.isnan(value)) else value
-            yield out
-
-    return run
-
-
-def _kmv_estimate(k: int, group_cols: Sequence[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.unique(pdf["__h"].to_numpy(dtype=np.int64))
-        if len(hashes) < k:
-            estimate = len(hashes)
-        else:
-            u = (float(hashes[k - 1]) + 2**63) / _TWO_64
-            estimate = int(round((k - 1) / u))
-        row = {name: [pdf[name].iloc[0]] for name in group_cols}
-        row["__estimate"] = [estimate]
-        return pd.DataFrame(row)
-
-    return run
-
-
-def approx_distinct_by_group(
-    df: DataFrame, group_cols: Sequence[str], value: Column, k: int = DEFAULT_KMV_SIZE
-) -> DataFrame:
-    """(group columns..., __estimate): estimated distinct non-NULL ``value`` per group.
-
-    Groups whose values are all NULL are absent; join to an exact group list.
-    """
-    hashed = df.select(*group_cols, F.xxhash64(value).alias("__h")).filter(value.isNotNull())
-    group_fields = [df.schema[c] for c in group_cols]
-    sketch_schema = T.StructType([T.StructField("__h", T.LongType()), *group_fields])
-    partial = hashed.mapInPandas(_bottom_k_partition(k, group_cols), sketch_schema)
-    out_schema = T.StructType([*group_fields, T.StructField("__estimate", T.LongType())])
-    return partial.groupBy(*group_cols).applyInPandas(_kmv_estimate(k, group_cols), out_schema)
-
-
 def _misra_gries_partition(counters: int):
     def reduce(counts: pd.Series) -> pd.Series:
         if len(counts) <= counters:

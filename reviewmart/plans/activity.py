@@ -163,7 +163,9 @@ def spend_band(amount: Column) -> Column:
 
 def reviewer_spend_vs_sentiment(reviews: DataFrame, spend: DataFrame) -> DataFrame:
     """Per spend band (always all four): reviewers, reviews and the share that is positive."""
-    known = reviews.filter(F.col("cid").isNotNull())
+    known = reviews.filter(F.col("cid").isNotNull()).groupBy("cid").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count(F.when(F.col("positive_review") == 1, 1)).alias("positive")
+    )
     banded = left_join_nonnull_key(known, spend, "cid", "customer_id", ["amount_collected"]).withColumn(
         "band", spend_band(F.col("amount_collected"))
     )
@@ -171,9 +173,9 @@ def reviewer_spend_vs_sentiment(reviews: DataFrame, spend: DataFrame) -> DataFra
     for i, band in enumerate(SPEND_BANDS):
         mine = F.col("band") == band
         aggs += [
-            F.count_distinct(F.when(mine, F.col("cid"))).alias(f"reviewers{i}"),
-            F.count(F.when(mine, 1)).alias(f"reviews{i}"),
-            F.count(F.when(mine & (F.col("positive_review") == 1), 1)).alias(f"positive{i}"),
+            F.count(F.when(mine, 1)).alias(f"reviewers{i}"),
+            F.coalesce(F.sum(F.when(mine, F.col("reviews"))), F.lit(0)).alias(f"reviews{i}"),
+            F.coalesce(F.sum(F.when(mine, F.col("positive"))), F.lit(0)).alias(f"positive{i}"),
         ]
     totals = banded.agg(*aggs)
     items = [

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..functions import business, dates
 from ..operators.keys import SINGLE_TASK_ROWS, number_rows, rank_distinct_values
 from ..session import checkpoint
-from ..sources import files
+from ..sources import catalog, files
 from . import layout as L
 
 
@@ -90,11 +90,13 @@ def build_dimensions(logs: DataFrame) -> dict[str, tuple[DataFrame, int]]:
 def publish_dimension(
     spark: SparkSession, logs: DataFrame, spec: DimensionSpec, layout: L.WarehouseLayout
 ) -> tuple[DataFrame, int]:
-    """Write one dimension, replacing earlier contents; return it read back and its size."""
+    """Write one dimension, replacing earlier contents, and register it; return it by name and its size."""
     dim, n = build_dimension(logs, spec)
     path = layout.path(spec.table)
     files.parquet_overwrite(dim, path)
-    return files.parquet_scan(spark, path), n
+    namespace = spec.table.split(".")[0]
+    catalog.create_namespace(spark, namespace, layout.namespace_path(namespace))
+    return catalog.external_table(spark, spec.table, path), n
 
 
 def publish_dimensions(

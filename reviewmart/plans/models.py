@@ -99,28 +99,31 @@ def _assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
     return points.withColumn("segment", best.cast("int")).withColumn("distance", best_d)
 
 
-def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster customers on standardized log recency, frequency and spend with k-means.
 
     Spark's k-means|| gives the start; plain Lloyd rounds then run until the
     assignment is a fixed point (every center is its members' mean and every
     customer's own center is nearest), reseeding any empty segment with the
-    point farthest from its center.
+    point farthest from its center. Fewer than ``k`` distinct customers give
+    as many segments as there are distinct ones.
     """
     points = checkpoint(_standardized_features(rfm))
+    k = min(k, points.select(*_FEATURES).distinct().limit(k).count())
+    if k < 2:
+        return points.select("customer_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     assembled = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(assembled)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centers) < k:
         centers.append(list(centers[-1]))
-    distinct_points = points.select(*_FEATURES).distinct().limit(k).count()
     assigned = _assign(points, centers)
-    for _ in range(max_rounds):
+    while True:
         assigned = checkpoint(assigned)
         means = {r["segment"]: [r[f] for f in _FEATURES] for r in assigned.groupBy("segment").agg(*[F.avg(f).alias(f) for f in _FEATURES]).collect()}
         new_centers = [means.get(j, centers[j]) for j in range(k)]
         empty = [j for j in range(k) if j not in means]
-        if empty and distinct_points >= k:
+        if empty:
             far = assigned.orderBy(F.col("distance").desc(), F.col("customer_id").asc()).limit(len(empty)).collect()
             for j, row in zip(empty, far):
                 new_centers[j] = [row[f] for f in _FEATURES]
@@ -254,11 +257,12 @@ def review_topic_terms(raw_reviews: DataFrame, k: int = 8, terms: int = 10, voca
 
 
 def monthly_revenue_forecast(purchases: DataFrame, horizon: int = 3) -> DataFrame:
-    """Net revenue forecast per country for the ``horizon`` months after the data.
+    """Net revenue forecast per country for the ``horizon`` months after the last month of all data.
 
     Each country's monthly net revenue gets a least-squares linear trend over
     month numbers, fitted from five sums per country (one aggregation); the
-    forecast extends the trend from the month after the last month of data.
+    forecast extends the trend past the data. A month without sales between a
+    country's first one and the last month of all data counts as zero revenue.
     """
     monthly = (
         purchases.filter(F.col("invoice_date").isNotNull())
@@ -266,8 +270,15 @@ def monthly_revenue_forecast(purchases: DataFrame, horizon: int = 3) -> DataFram
         .agg(F.sum(line_amount()).cast("double").alias("net"))
         .filter(F.col("net").isNotNull())
     )
+    monthly = checkpoint(monthly)
+    last_month = F.lit(monthly.agg(F.max("month")).first()[0]).cast("date")
+    # One row per country and calendar month, bounded by both.
+    span = F.explode(F.sequence(F.col("first"), last_month, F.expr("interval 1 month"))).alias("month")
+    months = monthly.groupBy("country").agg(F.min("month").alias("first")).select(F.col("country").alias("__country"), span)
+    same = F.col("country").eqNullSafe(F.col("__country")) & (monthly["month"] == months["month"])
+    filled = months.join(monthly, same, "left").select(F.col("__country").alias("country"), months["month"], F.coalesce("net", F.lit(0.0)).alias("net"))
     idx = (F.year("month") * 12 + F.month("month")).cast("double")
-    fits = monthly.withColumn("x", idx).groupBy("country").agg(
+    fits = filled.withColumn("x", idx).groupBy("country").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("x").alias("sx"),
         F.sum("net").alias("sy"),

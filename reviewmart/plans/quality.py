@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.text import positive_flag
-from ..operators.joins import not_exists_in
+from ..operators.joins import left_join_nonnull_key, not_exists_in
 from ..operators.ordered import running_max_before
 from . import staging
 
@@ -72,19 +72,19 @@ def orphan_reviews(reviews: DataFrame, logs: DataFrame) -> DataFrame:
 def logs_without_review(logs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per log date: logs, logs with no review of their id, and that share."""
     review_ids = reviews.select(F.col("id_review").alias("__rid")).filter(F.col("__rid").isNotNull()).distinct()
-    flagged = logs.join(review_ids, F.col("log_id") == F.col("__rid"), "left")
+    flagged = left_join_nonnull_key(logs, review_ids.withColumn("__known", F.lit(True)), "log_id", "__rid", ["__known"])
     per_date = flagged.groupBy("log_date").agg(
         F.count(F.lit(1)).alias("logs"),
-        F.count(F.when(F.col("__rid").isNull(), 1)).alias("unmatched"),
+        F.count(F.when(F.col("__known").isNull(), 1)).alias("unmatched"),
     )
     return per_date.withColumn("unmatched_share", F.col("unmatched").cast("double") / F.col("logs"))
 
 
 def reviewers_without_purchases(raw_reviews: DataFrame, purchases: DataFrame) -> DataFrame:
     """Reviewers (non-NULL cid) with no staged purchase line, and their number of reviews."""
-    reviewers = raw_reviews.select(F.col("cid").cast("bigint").alias("cid")).filter(F.col("cid").isNotNull())
-    without = not_exists_in(reviewers, "cid", purchases, "customer_id")
-    return without.groupBy("cid").agg(F.count(F.lit(1)).alias("reviews"))
+    reviewers = raw_reviews.filter(F.col("cid").isNotNull()).groupBy(F.col("cid").cast("bigint").alias("cid"))
+    counts = reviewers.agg(F.count(F.lit(1)).alias("reviews"))
+    return not_exists_in(counts, "cid", purchases, "customer_id")
 
 
 VALIDATION_RULES = staging.PURCHASE_RULES + [

@@ -37,7 +37,7 @@ def parse_logs(raw_logs: DataFrame) -> DataFrame:
     with_problem = parsed.withColumn("problem", xmlf.document_problem(F.col("log"), F.col("_doc")))
     usable = F.col("problem").isNull()
     fields = {
-        column: F.when(usable, xmlf.first_text(F.col("_doc"), element))
+        column: F.when(usable, xmlf.first_text(F.col("log"), F.col("_doc"), element))
         for element, column in xmlf.LOG_ELEMENTS.items()
     }
     out = with_problem.select("id_review", "log", "problem", *[c.alias(n) for n, c in fields.items()])

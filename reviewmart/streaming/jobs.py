@@ -123,14 +123,13 @@ def log_weekly_device_counts(
 ) -> StreamingQuery:
     """Logs per device in weekly windows starting on Mondays, by the log's own date."""
     staged = staging.stg_log_review(_source(spark, source_dir, schemas.RAW_LOG, files_per_batch))
-    dated = staged.filter(F.col("log_date").isNotNull()).withColumn("event_time", F.col("log_date").cast("timestamp"))
+    # The week comes from the date itself: windows over timestamps would start on UTC Mondays only.
+    monday = F.trunc("log_date", "week").cast("timestamp")
+    dated = staged.filter(F.col("log_date").isNotNull()).withColumn("week", monday)
     if watermark_delay:
-        dated = dated.withWatermark("event_time", watermark_delay)
-    # Windows align to 1970-01-01 (a Thursday) plus the start offset: 4 days gives Mondays.
-    weekly = dated.groupBy(F.window("event_time", "7 days", "7 days", "4 days").alias("w"), "device").agg(
-        F.count(F.lit(1)).alias("logs")
-    )
-    rows = weekly.select(F.to_date(F.col("w.start")).alias("week_start"), "device", "logs")
+        dated = dated.withWatermark("week", watermark_delay)
+    weekly = dated.groupBy("week", "device").agg(F.count(F.lit(1)).alias("logs"))
+    rows = weekly.select(F.to_date("week").alias("week_start"), "device", "logs")
     table = VersionedTable(spark, table_root, WEEKLY_DEVICE_SCHEMA)
     writer = (
         rows.writeStream.outputMode("update")

@@ -146,3 +146,24 @@ def test_invoice_times(spark):
     assert rows[4].bad
     assert rows[5].t is None and not rows[5].bad
     assert rows[6].bad and rows[7].bad
+
+
+def test_invoice_times_take_no_line_feed(spark):
+    texts = spark.createDataFrame([("12/1/2010 8:26",), ("12/1/2010 8:26\n",), ("2010-12-01 08:26:00\n",)], "t string")
+    assert [r[0] is not None for r in texts.select(dates.parse_invoice_time(F.col("t"))).collect()] == [True, False, False]
+
+
+def test_log_documents_with_text_around_the_root(spark):
+    # Made up for the test: one good document, damaged in different ways.
+    good = "<reviewlog><log><device>Tablet</device></log></reviewlog>"
+    cases = {
+        good: (None, "Tablet"),
+        good + " " * 20_000: (None, "Tablet"),
+        good + good: (xmlf.NOT_WELL_FORMED, None),
+        good + "text": (xmlf.NOT_WELL_FORMED, None),
+        good.replace("device", "Device"): (None, None),
+        good.replace("reviewlog", "other"): (xmlf.WRONG_ROOT, None),
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "id_review long, log string")
+    got = {r.log: (r.problem, r.device) for r in staging.parse_logs(rows).collect()}
+    assert got == cases

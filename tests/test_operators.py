@@ -15,7 +15,7 @@ from reviewmart.operators.graph import connected_components
 from reviewmart.operators.keys import number_rows
 from reviewmart.operators.minhash import near_duplicate_pairs
 from reviewmart.operators.ordered import lag_within, running_max_before
-from reviewmart.operators.sketches import approx_distinct_by_group, approx_top_words
+from reviewmart.operators.sketches import approx_top_words
 from reviewmart.operators.versioned import VersionedTable, sum_by_key
 
 
@@ -158,19 +158,6 @@ def test_frequent_itemsets_and_rules(spark):
         assert 0 < r["confidence"] <= 1 and r["support"] <= r["confidence"]
 
 
-def test_kmv_exact_when_small_and_close_when_large(spark):
-    # Made-up groups: a small one, a large one and one with only NULL values.
-    small = [("a", i % 37) for i in range(500)]
-    nulls = [("n", None)] * 20
-    df = spark.createDataFrame(small + nulls, "g string, v long").unionByName(
-        spark.range(60_000).select(F.lit("b").alias("g"), (F.col("id") % 50_000).alias("v"))
-    )
-    got = {r.g: r["__estimate"] for r in approx_distinct_by_group(df.repartition(6), ["g"], F.col("v")).collect()}
-    assert got["a"] == 37
-    assert "n" not in got
-    assert abs(got["b"] - 50_000) / 50_000 < 0.05
-
-
 def test_misra_gries_bounds(spark, medium):
     from reviewmart.functions.text import words
 
