@@ -81,7 +81,7 @@ def test_exact_duplicates_match_a_plain_grouping(corpus):
         members = digests[r.text_sha256]
         assert r.group_size == len(members)
         assert r.keep_id == (None if members[0][1] else members[0][2])
-    assert Counter(r.text_sha256 for r in got if r.kept) == Counter(digests)
+    assert Counter(r.text_sha256 for r in got if r.kept) == Counter(list(digests))
 
 
 def test_dropping_exact_duplicates_keeps_whole_rows(corpus):
