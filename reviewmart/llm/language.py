@@ -139,12 +139,13 @@ def label_words(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The language of each word on the best path; ``scores`` has a row for each word.
 
     A path that stays with the overall best language is best when no passage
-    gains more than the penalty by leaving it; only other texts need the full search.
+    gains more than half the penalty by leaving it, since two passages may share
+    one switch; only other texts need the full search.
     """
     best = int(scores.sum(axis=0).argmax())
     gains = np.cumsum(scores - scores[:, [best]], axis=0, dtype=np.float64)
     lowest = np.minimum(np.minimum.accumulate(gains, axis=0), 0)
-    if (gains - lowest).max() <= penalty:
+    if (gains - lowest).max() <= penalty / 2:
         return np.full(len(scores), best)
     total, back = [0.0] * scores.shape[1], []
     for row in scores.tolist():
