@@ -6,10 +6,12 @@ shifted by one place for each coordinate, ranks them; a coordinate is the
 least rank. Documents that agree on all coordinates of a band are candidates,
 and every link is confirmed on the full sets.
 
-Documents with equal sets form one class, whose set is handled once. Within a band's bucket, every class is first compared with
-one leader only; where that leaves several components in a bucket, all pairs
-across components are compared, so no candidate is lost and a large group of
-copies needs few comparisons.
+Documents with equal sets form one class, whose set is handled once. Within a
+band's bucket, every class is first compared with one leader only. Where that
+leaves several components in a bucket, its classes are compared block by block
+inside tasks, which return only what connects them: no candidate is lost, a
+large group of copies needs few comparisons, and a large family of texts just
+below the threshold makes no rows.
 
 NULL text and text without words have no shingles and link with nothing. Rows
 that repeat an id are placed each by its own text. A row without an id counts
@@ -38,6 +40,11 @@ _SEED = 7
 _SLICE = 256
 # Shingles ranked at once, by which a task's memory is bounded.
 _BLOCK = 4096
+# Shingles that a block of classes compared in one task may hold; each class counts for some more, which bounds their number.
+_CELL_WEIGHT = 1_000_000
+_CLASS_WEIGHT = 500
+# Numbers in the largest matrix that a comparison builds.
+_MATRIX = 1 << 24
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 
 
@@ -145,19 +152,103 @@ def _leader_pairs(buckets: DataFrame) -> DataFrame:
     return best.select(F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b")).distinct()
 
 
-def _open_pairs(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component.
+def _open_cells(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """(class, cell): the cells in which classes meet that share a bucket but no component.
 
-    A bucket's classes outside its largest component are compared with all
-    others; classes inside it need no comparison among themselves.
+    A small bucket is one cell. A larger one is cut into blocks of bounded
+    size, and each two blocks are a cell; blocks of its largest component do
+    not meet each other. Of buckets with the same classes, one is enough.
     """
-    labelled = buckets.join(labels, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
-    mixed = checkpoint(labelled.join(largest.filter("parts > 1"), "bucket"))
-    outside = mixed.filter(F.col("component") != F.col("largest")).select("bucket", F.col("class").alias("a"), F.col("component").alias("part"))
-    pairs = outside.join(mixed.select("bucket", F.col("class").alias("b"), "component"), "bucket").filter("part != component")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    labelled = checkpoint(buckets.join(labels, "class", "left").withColumn("component", F.coalesce("component", "class")))
+    parts = labelled.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"),
+        F.sum(F.col("n_shingles") + _CLASS_WEIGHT).alias("weight"),
+        F.bit_xor(F.xxhash64("class")).alias("mark"),
+        F.bit_xor(F.xxhash64(F.lit(1), "class")).alias("other_mark"),
+    )
+    mixed = parts.groupBy("bucket").agg(
+        F.max(F.struct("weight", "component")).alias("largest"),
+        F.count("*").alias("parts"),
+        F.sum("n").alias("n"),
+        F.sum("weight").alias("weight"),
+        F.bit_xor("mark").alias("mark"),
+        F.bit_xor("other_mark").alias("other_mark"),
+    )
+    one_cell = F.col("weight") <= _CELL_WEIGHT
+    blocks = checkpoint(
+        mixed.filter("parts > 1")
+        .dropDuplicates(["mark", "other_mark"])
+        .select(
+            "bucket",
+            "n",
+            F.when(~one_cell, F.col("largest.component")).alias("largest"),
+            F.when(one_cell, 1).otherwise(F.ceil((F.col("weight") - F.col("largest.weight")) / _CELL_WEIGHT)).alias("outer"),
+            F.when(one_cell, 0).otherwise(F.ceil(F.col("largest.weight") / _CELL_WEIGHT)).alias("inner"),
+        )
+    )
+    inside = F.col("component").eqNullSafe(F.col("largest"))
+    place = F.xxhash64("class", "bucket")
+    placed = join_groups(labelled, blocks, "bucket", "n").filter("outer IS NOT NULL")
+    placed = placed.select(
+        "class",
+        "bucket",
+        F.when(inside, F.col("outer") + F.pmod(place, "inner")).otherwise(F.pmod(place, "outer")).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("outer") - 1 + F.when(inside, 0).otherwise(F.col("inner")))).alias("other"),
+    )
+    return placed.select("class", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+
+
+def _reached(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """(first, member) for the members of each group that links among ``sets`` connect."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    shared = found > 1
+    number = np.cumsum(shared) - 1
+    owner, column = owner[shared[column]], number[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    width = max(1, _MATRIX // len(sets))
+    for start in range(0, int(shared.sum()), width):
+        some = slice(*np.searchsorted(column, [start, start + width]))
+        held = np.zeros((len(sets), min(width, int(shared.sum()) - start)), dtype=np.float32)
+        held[owner[some], column[some] - start] = 1
+        common += (held @ held.T).astype(np.int64)
+    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    np.fill_diagonal(linked, False)
+    left = linked.any(axis=1)
+    for first in np.flatnonzero(left):
+        if left[first]:
+            left[first] = False
+            edge = np.array([first])
+            while len(edge):
+                edge = np.flatnonzero(linked[edge].any(axis=0) & left)
+                left[edge] = False
+                yield from ((first, member) for member in edge)
+
+
+def _linked_in_cells(sets: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect the classes of each cell as its links do; only these leave the task."""
+
+    def pairs(members: list[tuple[bytes, np.ndarray]]) -> pa.RecordBatch:
+        found = list(_reached([s for _, s in members], percent)) if len(members) > 1 else []
+        ends = [pa.array([members[pair[k]][0] for pair in found], pa.binary()) for k in (0, 1)]
+        return pa.RecordBatch.from_arrays(ends, names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, members = None, []
+        for batch in batches:
+            elements = batch.column(2)
+            for i, (cell, name) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+                if cell != current:
+                    yield pairs(members)
+                    current, members = cell, []
+                members.append((name, np.array(elements[i].values)))
+        yield pairs(members)
+
+    rows = cells.join(sets, "class").select("cell", "class", "members")
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a binary, b binary").distinct()
 
 
 def find_groups(
@@ -171,10 +262,15 @@ def find_groups(
     classes = checkpoint(
         signed.filter(F.col("class").isNotNull())
         .groupBy("class")
-        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.count("*").alias("size"))
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.first("bands").alias("bands"),
+            F.first("n_shingles").alias("n_shingles"),
+            F.count("*").alias("size"),
+        )
     )
-    keyed = classes.select("class", "first_id", F.posexplode("bands").alias("band", "key"))
-    keyed = keyed.select("class", "first_id", F.xxhash64("band", "key").alias("bucket"))
+    keyed = classes.select("class", "first_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    keyed = keyed.select("class", "first_id", "n_shingles", F.xxhash64("band", "key").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     buckets = checkpoint(keyed.join(shared, "bucket"))
 
@@ -183,7 +279,7 @@ def find_groups(
     sets = checkpoint(texts.mapInArrow(_sets(shingle_words), "class binary, members array<long>").dropDuplicates(["class"]))
     first = checkpoint(_confirmed(sets, _leader_pairs(buckets), percent))
     labels = components(first, "a", "b").withColumnRenamed("member", "class")
-    second = checkpoint(_confirmed(sets, _open_pairs(buckets, labels), percent))
+    second = checkpoint(_linked_in_cells(sets, _open_cells(buckets, labels), percent))
     linked = components(first.unionByName(second), "a", "b").withColumnRenamed("member", "class")
 
     placed = checkpoint(

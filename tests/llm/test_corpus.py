@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,8 +98,10 @@ def shingle_set(text: str | None, words: int) -> frozenset:
     return frozenset(tuple(found[i : i + words]) for i in range(max(1, len(found) - words + 1))) if found else frozenset()
 
 
-@pytest.mark.parametrize("words", [2, 5])
-def test_near_duplicate_groups_match_comparing_all_pairs(corpus, words):
+@pytest.mark.parametrize(("words", "cell_weight"), [(2, 1_000_000), (5, 1_000_000), (2, 1_500)])
+def test_near_duplicate_groups_match_comparing_all_pairs(corpus, words, cell_weight, monkeypatch):
+    """A low weight cuts nearly every bucket into several blocks."""
+    monkeypatch.setattr(near_duplicates, "_CELL_WEIGHT", cell_weight)
     rows = [(r.doc_id, shingle_set(r.text, words)) for r in corpus.collect() if r.doc_id is not None]
     component = {i: i for i, _ in rows}
 
@@ -121,6 +124,24 @@ def test_near_duplicate_groups_match_comparing_all_pairs(corpus, words):
             assert r.n_shingles == len(dict(rows)[r.doc_id])
 
 
+def test_sets_in_a_cell_connect_as_their_links_do():
+    rng = np.random.default_rng(4)
+    base = np.arange(60, dtype=np.int64)
+    sets = [np.unique(np.where(rng.random(60) < rng.choice([0.05, 0.15]), rng.integers(100, 400, 60), base)) for _ in range(60)]
+    root = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            both = len(np.intersect1d(sets[i], sets[j]))
+            if 100 * both >= 80 * (len(sets[i]) + len(sets[j]) - both):
+                old, new = root[i], root[j]
+                root = [new if r == old else r for r in root]
+    found = list(range(60))
+    for first, member in near_duplicates._reached(sets, 80):
+        found[member] = first
+    assert {frozenset(np.flatnonzero(np.equal(root, r))) for r in root} == {frozenset(np.flatnonzero(np.equal(found, r))) for r in found}
+    assert 1 < len(set(root)) < 60
+
+
 def test_large_group_of_copies_needs_few_comparisons(spark):
     rng = random.Random(8)
     base = prose(rng, 200).split()
