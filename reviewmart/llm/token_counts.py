@@ -43,8 +43,8 @@ class UnigramTrie:
     """Token counts of words; nodes are numbers, 0 is the root."""
 
     def __init__(self, scores: dict[str, float]):
-        self._scores = scores
-        self._longest = max(map(len, scores))
+        # Scores of pieces and, without a score of their own, of what pieces end with.
+        self._endings = {piece[i:]: -math.inf for piece in scores for i in range(1, len(piece))} | scores
         self._byte_score = min(scores.values()) - 1
         self._clear()
 
@@ -57,27 +57,28 @@ class UnigramTrie:
         """Add ``word``, store the token count at its last node and return it."""
         if len(self._best) > TRIE_NODES:
             self._clear()
+        children, best, tokens, endings = self._children, self._best, self._tokens, self._endings
         node, path = 0, [0]
         for depth, character in enumerate(word, 1):
             edge = node * _CODE_POINTS + ord(character)
-            node = self._children.get(edge, 0)
-            if not node:
-                node = self._children[edge] = len(self._best)
-                self._score(word, depth, path)
+            node = children.get(edge)
+            if node is None:
+                # The new node's forward score and token count follow from those of its ancestors.
+                width = 1 if character < "\x80" else len(character.encode())
+                score, count = best[path[-1]] + width * self._byte_score, tokens[path[-1]] + width
+                for start in range(depth - 1, -1, -1):
+                    piece = endings.get(word[start:depth])
+                    if piece is None:
+                        break
+                    before = path[start]
+                    if best[before] + piece >= score:
+                        score, count = best[before] + piece, tokens[before] + 1
+                node = children[edge] = len(best)
+                best.append(score)
+                tokens.append(count)
             path.append(node)
-        self.terminals[word] = self._tokens[node]
-        return self._tokens[node]
-
-    def _score(self, word: str, depth: int, path: list[int]) -> None:
-        """Forward score and token count of the new node at ``depth``, from those of its ancestors."""
-        width = len(word[depth - 1].encode())
-        best, tokens = self._best[path[-1]] + width * self._byte_score, self._tokens[path[-1]] + width
-        for start in range(max(0, depth - self._longest), depth):
-            score = self._scores.get(word[start:depth])
-            if score is not None and self._best[path[start]] + score > best:
-                best, tokens = self._best[path[start]] + score, self._tokens[path[start]] + 1
-        self._best.append(best)
-        self._tokens.append(tokens)
+        self.terminals[word] = tokens[node]
+        return tokens[node]
 
 
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
