@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart.llm import exact_duplicates, language, near_duplicates, packing, toxicity
-from reviewmart.llm.queries import END_ID, WORD_TOKENIZER, piece_digests, tokenizer_file
+from reviewmart.llm.queries import END_ID, WORD_TOKENIZER, tokenizer_file, with_digests
 from reviewmart.session import shared_dir
 
 # A document goes when it is toxic with at least this probability.
@@ -52,8 +52,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return piece_digests(packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END_ID))
+    """Pack the documents into training sequences: the token ids of each piece, with their digests."""
+    return with_digests(packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END_ID))
 
 
 STAGES = [
@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, input_dir: str) -> DataFrame:
-    """All stages over ``documents``; returns where each piece lies in the packed sequences."""
+    """All stages over ``documents``; returns the pieces of the packed sequences with their token ids."""
     root = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{input_dir}/documents.parquet")
     for number, (name, stage) in enumerate(STAGES, 1):

@@ -48,17 +48,14 @@ def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     return piece_digests(packing.pack_documents(_documents(spark, input_dir), tokenizer_file(WORD_TOKENIZER), END_ID))
 
 
+def with_digests(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the length and checksum of their ids beside the ids."""
+    return pieces.withColumns({"length": (F.octet_length("ids") / 4).cast("long"), "ids_crc32": F.crc32("ids")})
+
+
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the length and checksum of their ids in place of the ids."""
-    return pieces.select(
-        "doc_id",
-        "start",
-        (F.octet_length("ids") / 4).cast("long").alias("length"),
-        F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
+    return with_digests(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def token_file_documents(spark: SparkSession, input_dir: str) -> DataFrame:

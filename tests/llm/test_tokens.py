@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reviewmart.llm import byte_bpe, packing, token_counts, token_files
 from reviewmart.llm.wavelet import WaveletMatrix
 from reviewmart.llm.word_ids import WordIds
@@ -165,6 +167,15 @@ def test_packed_pieces_hold_each_token_once(docs, library):
     assert packing.pack_documents(docs.limit(0), tokenizer_file("word_bpe_49k.json"), END).count() == 0
 
 
+def test_packed_corpus_holds_the_token_ids(spark, docs, library):
+    rows = corpus_pipeline.pack(spark, docs.filter("doc_id > 3"), "").collect()
+    found: dict[int, list[int]] = {}
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
+        assert (r.length, r.ids_crc32) == (len(r.ids) // 4, zlib.crc32(r.ids))
+        found.setdefault(r.doc_id, []).extend(unpacked(r.ids))
+    assert found == {r.doc_id: [*library(r.text), END] for r in docs.filter("doc_id > 3").collect()}
+
+
 def test_long_texts_are_packed_without_much_padding(spark, library):
     docs = spark.createDataFrame([(i, "Some words in a row. " * 3000) for i in range(12)], "doc_id long, text string").coalesce(1)
     pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), END, 256)
