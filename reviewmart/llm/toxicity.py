@@ -6,10 +6,11 @@ reach them, and each transition is worked out when a word first needs it. The
 words around a match tell quotation from abuse: a quoted or reported term
 counts for little, one addressed to somebody for more.
 
-Labelled documents add stems to the lexicon, weigh each stem's plain and
-misspelled forms by how much more often toxic documents have them, and fit the
-probability to the sum of the weights and its share of the text. They are a
-bounded sample of distinct texts. NULL text counts as empty and has no
+Labelled documents add stems to the lexicon and weigh each stem's plain and
+misspelled forms by how much more often toxic documents have them. All distinct
+texts count for that, so what a small group of documents says is learned however
+many others there are. The probability is fitted to the sum of the weights and
+its share of the text on a bounded sample. NULL text counts as empty and has no
 evidence. Repeated rows are scored each for itself; an empty table gives an
 empty one; other columns pass through.
 """
@@ -23,19 +24,21 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint
+from ..session import broadcast_if_small, checkpoint
 from .word_ids import REMEMBERED_WORDS, Remembered
 
-# Labelled documents, about, that the model is fitted to.
+# Labelled documents, about, that the probability's three coefficients are fitted to.
 SAMPLE_DOCUMENTS = 20_000
 # Insults that every model starts with, and their weight where labels say nothing.
 TERMS = ["bastard", "clown", "disgusting", "dumbass", "idiot", "imbecile", "loser", "lowlife", "moron", "pathetic", "scum", "stupid", "trash", "vermin", "worthless"]
 ASSUMED_WEIGHT = 6.0
-# A learned stem begins words of at least this many toxic texts and this share of them, this many times as often as of others.
-LEAST_TEXTS, LEAST_SHARE, LEAST_RATIO = 5, 0.05, 8.0
+# A learned stem begins words of at least this many toxic texts, this many times as often as of others.
+LEAST_TEXTS, LEAST_RATIO = 5, 8.0
+# Chance, at most, that a stem without a bearing on toxicity would stand in so many toxic texts among those that have it.
+CHANCE = 1e-6
 SHORTEST_STEM, LONGEST_STEM = 4, 12
 # A stem whose words nearly all go on with the same letter is not yet whole.
 _GOES_ON = 0.9
@@ -181,48 +184,70 @@ def _features(evidence, density, log1p, sqrt, least) -> list:
 
 def _ratio(toxic: float, clean: float, texts: dict[int, int]) -> float:
     """Log of how much more often toxic texts have something, given how many of each have it."""
-    return math.log((toxic + 0.5) / (texts.get(1, 0) + 1)) - math.log((clean + 0.5) / (texts.get(0, 0) + 1))
-
-
-def _stems(words: DataFrame, texts: dict[int, int]) -> dict[str, float]:
-    """Learned stems and their weights, from the distinct ``words`` (word, toxic) of each text."""
-    counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    sizes = F.sequence(F.lit(SHORTEST_STEM), F.least(F.length("word"), F.lit(LONGEST_STEM)))
-    begun = counts.filter(F.length("word") >= SHORTEST_STEM).select(
-        F.explode(F.transform(sizes, lambda n: F.left("word", n))).alias("stem"), "toxic", "clean"
-    )
-    totals = begun.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    least = max(LEAST_TEXTS, LEAST_SHARE * texts.get(1, 0))
-    often = F.col("toxic") * (texts.get(0, 0) + 1) >= _GOES_ON * LEAST_RATIO * (F.col("clean") + 0.5) * (texts.get(1, 0) + 1)
-    # A text has a bounded number of words, so few stems can occur in a fixed share of the texts.
-    found = {r["stem"]: r for r in totals.filter((F.col("toxic") >= _GOES_ON * least) & often).collect()}
-    longer: dict[str, int] = {}
-    for stem, row in found.items():
-        longer[stem[:-1]] = max(longer.get(stem[:-1], 0), row["toxic"])
-    weights = {
-        stem: _ratio(row["toxic"], row["clean"], texts)
-        for stem, row in found.items()
-        if row["toxic"] >= least and longer.get(stem, 0) < _GOES_ON * row["toxic"]
-    }
-    strong = {stem: w for stem, w in weights.items() if w >= math.log(LEAST_RATIO)}
-    return {stem: w for stem, w in strong.items() if not any(stem[:n] in strong for n in range(SHORTEST_STEM, len(stem)))}
-
-
-def _misspelled(words: DataFrame, plain: dict[str, float], texts: dict[int, int]) -> dict[str, float]:
+    return math.log((toxic + 0.5) / (texts[1] + 1)) - math.log((clean + 0.5) / (texts[0] + 1))
+
+
+def _word_counts(labelled: DataFrame) -> DataFrame:
+    """How many distinct toxic and clean texts have each word; all of them have the empty word."""
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    found = F.array_union(F.array(F.lit("")), F.split(F.lower("text"), r"[^\p{L}]+"))
+    words = distinct.select(F.explode(found).alias("word"), "toxic")
+    return checkpoint(words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
+
+
+def _telling(texts: dict[int, int]) -> Column:
+    """Whether a stem's ``toxic`` and ``clean`` texts show that it is a sign of toxicity.
+
+    The chance of so many toxic texts is bounded by Chernoff's inequality.
+    """
+    toxic, clean, share = F.col("toxic"), F.col("clean"), (texts[1] + 1) / (texts[0] + texts[1] + 2)
+    both = toxic + clean
+    surprise = toxic * F.log(toxic / both / share) + F.when(clean > 0, clean * F.log(clean / both / (1 - share))).otherwise(0.0)
+    often = (toxic + 0.5) * (texts[0] + 1) >= LEAST_RATIO * (clean + 0.5) * (texts[1] + 1)
+    return (toxic >= LEAST_TEXTS) & often & (surprise >= -math.log(CHANCE))
+
+
+def _beginnings(column: str, shortest: int, longest: Column) -> Column:
+    """The beginnings of a column's strings, by length; none where ``longest`` is below ``shortest``."""
+    sizes = F.when(longest >= shortest, F.sequence(F.lit(shortest), longest))
+    return F.explode(F.transform(sizes, lambda n: F.left(column, n)))
+
+
+def _stems(counts: DataFrame, texts: dict[int, int]) -> dict[str, float]:
+    """Learned stems and their weights, from the ``counts`` (word, toxic, clean) of texts."""
+    begun = _beginnings("word", SHORTEST_STEM, F.least(F.length("word"), F.lit(LONGEST_STEM))).alias("stem")
+    toxic = counts.filter("toxic > 0").select(begun, "toxic").groupBy("stem").agg(F.sum("toxic").alias("toxic"))
+    toxic = checkpoint(toxic.filter(F.col("toxic") >= _GOES_ON * LEAST_TEXTS))
+    # Most words are only in clean texts; what they begin with matters where toxic texts have it too.
+    asked = broadcast_if_small(toxic.select("stem"), toxic.count())
+    clean = counts.filter("clean > 0").select(begun, "clean").join(asked, "stem", "left_semi").groupBy("stem").agg(F.sum("clean").alias("clean"))
+    totals = checkpoint(toxic.join(clean, "stem", "left").select("stem", "toxic", F.coalesce("clean", F.lit(0)).alias("clean")))
+    shorter = F.left("stem", F.length("stem") - 1).alias("stem")
+    longer = totals.groupBy(shorter).agg(F.max("toxic").alias("longer"))
+    whole = F.coalesce("longer", F.lit(0)) < _GOES_ON * F.col("toxic")
+    strong = checkpoint(totals.filter(_telling(texts)).join(longer, "stem", "left").filter(whole).drop("longer"))
+    begins = strong.select(F.col("stem").alias("whole"), _beginnings("stem", SHORTEST_STEM, F.length("stem") - 1).alias("stem"))
+    covered = begins.join(strong, "stem", "left_semi").select(F.col("whole").alias("stem"))
+    kept = strong.join(covered, "stem", "left_anti").collect()
+    return {r["stem"]: _ratio(r["toxic"], r["clean"], texts) for r in kept}
+
+
+def _misspelled(counts: DataFrame, plain: dict[str, float], texts: dict[int, int]) -> dict[str, float]:
     """Weights of the stems' misspelled forms; forms too rare to judge get part of the plain weight."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        match = Remembered(FuzzyLexicon(sorted(plain)).match)
+        match = FuzzyLexicon(sorted(plain)).match
         for batch in batches:
-            found = [match[w] for w in batch.column(0).to_pylist()]
+            found = [match(w) for w in batch.column(0).to_pylist()]
             stems = pa.array([f[1] if f and f[0] else None for f in found], pa.string())
-            yield pa.RecordBatch.from_arrays([stems, batch.column(1)], names=["stem", "toxic"]).filter(stems.is_valid())
+            columns = [stems, *batch.columns[1:]]
+            yield pa.RecordBatch.from_arrays(columns, names=["stem", "toxic", "clean"]).filter(stems.is_valid())
 
-    counts = words.select("word", "toxic").mapInArrow(run, "stem string, toxic int").groupBy("stem")
-    seen = {r["stem"]: r for r in counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()}
+    matched = counts.select("word", "toxic", "clean").mapInArrow(run, "stem string, toxic long, clean long").groupBy("stem")
+    seen = {r["stem"]: r for r in matched.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).collect()}
     return {
-        stem: max(0.0, _ratio(seen[stem]["toxic"], seen[stem]["n"] - seen[stem]["toxic"], texts))
-        if stem in seen and seen[stem]["n"] >= LEAST_TEXTS
+        stem: max(0.0, _ratio(seen[stem]["toxic"], seen[stem]["clean"], texts))
+        if stem in seen and seen[stem]["toxic"] + seen[stem]["clean"] >= LEAST_TEXTS
         else PER_EDIT * weight
         for stem, weight in plain.items()
     }
@@ -241,16 +266,15 @@ def _fitted(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Fit a model to about ``sample`` of the labelled ``docs`` (text, toxic)."""
+    """Learn from the labelled ``docs`` (text, toxic); about ``sample`` of them fit the probability."""
     labelled = docs.filter("toxic IS NOT NULL AND text IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
-    size = labelled.count()
-    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(max(size, 1))) < sample)
-    drawn = checkpoint(drawn.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    texts = {row["toxic"]: row["count"] for row in drawn.groupBy("toxic").count().collect()}
-    words = drawn.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"), "toxic")
-    plain = dict.fromkeys(TERMS, ASSUMED_WEIGHT) | _stems(words, texts)
-    model = ToxicityModel(plain, _misspelled(words, plain, texts))
-    rows = _with_evidence(drawn, model).toPandas()
+    counts = _word_counts(labelled)
+    every = counts.filter("word = ''").first()
+    texts = {1: every["toxic"], 0: every["clean"]} if every else {1: 0, 0: 0}
+    plain = dict.fromkeys(TERMS, ASSUMED_WEIGHT) | _stems(counts, texts)
+    model = ToxicityModel(plain, _misspelled(counts, plain, texts))
+    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(max(sum(texts.values()), 1))) < sample)
+    rows = _with_evidence(drawn.groupBy("text").agg(F.max("toxic").alias("toxic")), model).toPandas()
     features = np.column_stack(_features(rows["evidence"], rows["density"], np.log1p, np.sqrt, np.minimum))
     model.coefficients = _fitted(features, rows["toxic"].to_numpy())
     return model

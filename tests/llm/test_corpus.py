@@ -202,6 +202,19 @@ def test_learned_toxicity_finds_unlisted_stems(spark):
     assert unlearned.plain and toxicity.score(docs.limit(0), unlearned).count() == 0
 
 
+def test_terms_of_a_small_group_are_learned_beside_many_others(spark):
+    """Toxic texts of a large group neither raise the bar for a small one nor crowd it out of a sample."""
+    rng = random.Random(12)
+    # "grobnik" is made up for the test, as an insult that no list has.
+    small = [(prose(rng, 20) + " Such a grobnik again.", 1) for _ in range(12)]
+    large = [(f"{prose(rng, 20)} Such a {'window' if i % 10 else 'moron'} again.", int(i % 10 == 0)) for i in range(3000)]
+    docs = spark.createDataFrame([*small, *large], "text string, toxic int")
+    model = toxicity.learn(docs, sample=300)
+    assert [stem for stem in model.plain if stem.startswith("grob")]
+    probe = spark.createDataFrame([(1, "A grobnik, such a grobnik."), (2, "A paper garden, such a window.")], "doc_id long, text string")
+    assert [r.score >= 0.5 for r in toxicity.score(probe, model).orderBy("doc_id").collect()] == [True, False]
+
+
 def test_language_of_held_out_and_mixed_texts(spark):
     rng = random.Random(9)
     vocabulary = {
