@@ -1,7 +1,7 @@
 """Corpus jobs over whole tables, one function of ``(spark, input_dir)`` each.
 
-``input_dir`` holds the tables ``documents`` (doc_id, text, lang, ...)
-and ``labels`` (doc_id, toxic, ...) as Parquet. Tokenizer files are looked up in the folder that the
+``input_dir`` holds the tables ``documents`` (doc_id, text, lang, ...),
+``labels`` (doc_id, quality, toxic) and ``benchmark`` (text) as Parquet. Tokenizer files are looked up in the folder that the
 environment variable TOKENIZER_DIR names.
 """
 
@@ -14,7 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from . import byte_bpe, exact_duplicates, language, near_duplicates, packing, quality, token_counts, token_files, toxicity
+from . import (
+    byte_bpe,
+    exact_duplicates,
+    importance,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    quality_classifier,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from .labels import labelled_sample
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -105,3 +118,19 @@ def document_language(spark: SparkSession, input_dir: str) -> DataFrame:
     model = language.learn(docs.filter(~held_out))
     found = language.identify(docs.withColumn("held_out", held_out).select("doc_id", "text", "held_out"), model)
     return found.select("doc_id", "held_out", F.col("lang").alias("lang_pred"), "score")
+
+
+def resampled_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The tenth of the documents whose words resemble the benchmark's, and every document's weight."""
+    return importance.resample(_documents(spark, input_dir), spark.read.parquet(f"{input_dir}/benchmark.parquet")).select(
+        "doc_id", "n_features", "weight", "score", "rank"
+    )
+
+
+def document_quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Quality score of each document, learned from the labelled ones that are not held out."""
+    docs, labels = _documents(spark, input_dir), spark.read.parquet(f"{input_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality_classifier.learn(labelled_sample(docs, labels.filter(~held_out), "quality", quality_classifier.LABELLED_DOCUMENTS))
+    scored = quality_classifier.score(docs.withColumn("held_out", held_out).select("doc_id", "text", "held_out"), model)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
