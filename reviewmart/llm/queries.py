@@ -106,7 +106,7 @@ def document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Toxicity score of each document, learned from the labelled ones that are not held out."""
     docs, labels = _documents(spark, input_dir), spark.read.parquet(f"{input_dir}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = toxicity.learn(docs.join(labels.filter(~held_out).select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.learn(labelled_sample(docs, labels.filter(~held_out), "toxic", toxicity.LABELLED_DOCUMENTS))
     scored = toxicity.score(docs.withColumn("held_out", held_out).select("doc_id", "text", "held_out"), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

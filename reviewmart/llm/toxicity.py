@@ -7,11 +7,14 @@ words around a match tell quotation from abuse: a quoted or reported term
 counts for little, one addressed to somebody for more.
 
 Labelled documents add stems to the lexicon and weigh each stem's plain and
-misspelled forms by how much more often toxic documents have them. All distinct
-texts count for that, so what a small group of documents says is learned however
-many others there are. The probability is fitted to the sum of the weights and
-its share of the text on a bounded sample. NULL text counts as empty and has no
-evidence. Repeated rows are scored each for itself; an empty table gives an
+misspelled forms by how much more often toxic documents have them. A stem needs
+a number of texts and a significant surplus, not a share of all of them, so what
+a small group of documents says is learned beside many others. Words of up to
+three letters are learned whole, longer ones by their beginnings. The
+probability is fitted to the sum of the weights and its share of the text. For
+corpora with more labels than needed, :func:`.labels.labelled_sample` draws a
+bounded number of either kind. NULL text counts as empty and has no evidence;
+very long texts are read whole. Repeated rows are scored each for itself; an empty table gives an
 empty one; other columns pass through.
 """
 
@@ -28,10 +31,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import broadcast_if_small, checkpoint
+from .labels import fit_logistic
 from .word_ids import REMEMBERED_WORDS, Remembered
 
 # Labelled documents, about, that the probability's three coefficients are fitted to.
 SAMPLE_DOCUMENTS = 20_000
+# Documents of either label, about, that a model needs to learn from.
+LABELLED_DOCUMENTS = 20_000
 # Insults that every model starts with, and their weight where labels say nothing.
 TERMS = ["bastard", "clown", "disgusting", "dumbass", "idiot", "imbecile", "loser", "lowlife", "moron", "pathetic", "scum", "stupid", "trash", "vermin", "worthless"]
 ASSUMED_WEIGHT = 6.0
@@ -39,7 +45,9 @@ ASSUMED_WEIGHT = 6.0
 LEAST_TEXTS, LEAST_RATIO = 5, 8.0
 # Chance, at most, that a stem without a bearing on toxicity would stand in so many toxic texts among those that have it.
 CHANCE = 1e-6
-SHORTEST_STEM, LONGEST_STEM = 4, 12
+SHORTEST_STEM, LONGEST_STEM = 4, 30
+# Closes each word, and the stems that are whole words.
+_END = " "
 # A stem whose words nearly all go on with the same letter is not yet whole.
 _GOES_ON = 0.9
 # Characters around a match that are its context.
@@ -110,7 +118,7 @@ class FuzzyLexicon:
     def match(self, word: str) -> tuple[int, str] | None:
         """Fewest edits between the beginning of ``word`` and a stem that allows so many, and the stem."""
         state, best = self._start, None
-        for character in word:
+        for character in word + _END:
             key = (state, character)
             following = self._steps.get(key)
             if following is None:
@@ -207,15 +215,18 @@ def _telling(texts: dict[int, int]) -> Column:
     return (toxic >= LEAST_TEXTS) & often & (surprise >= -math.log(CHANCE))
 
 
-def _beginnings(column: str, shortest: int, longest: Column) -> Column:
+def _beginnings(column: str, shortest: Column, longest: Column) -> Column:
     """The beginnings of a column's strings, by length; none where ``longest`` is below ``shortest``."""
-    sizes = F.when(longest >= shortest, F.sequence(F.lit(shortest), longest))
+    sizes = F.when(longest >= shortest, F.sequence(shortest, longest))
     return F.explode(F.transform(sizes, lambda n: F.left(column, n)))
 
 
 def _stems(counts: DataFrame, texts: dict[int, int]) -> dict[str, float]:
     """Learned stems and their weights, from the ``counts`` (word, toxic, clean) of texts."""
-    begun = _beginnings("word", SHORTEST_STEM, F.least(F.length("word"), F.lit(LONGEST_STEM))).alias("stem")
+    # Beginnings of short words would begin too many others; these words count with their end.
+    counts = counts.filter("word != ''").withColumn("word", F.when(F.length("word") < SHORTEST_STEM, F.concat("word", F.lit(_END))).otherwise(F.col("word")))
+    longest = F.least(F.length("word"), F.lit(LONGEST_STEM))
+    begun = _beginnings("word", F.least(longest, F.lit(SHORTEST_STEM)), longest).alias("stem")
     toxic = counts.filter("toxic > 0").select(begun, "toxic").groupBy("stem").agg(F.sum("toxic").alias("toxic"))
     toxic = checkpoint(toxic.filter(F.col("toxic") >= _GOES_ON * LEAST_TEXTS))
     # Most words are only in clean texts; what they begin with matters where toxic texts have it too.
@@ -226,7 +237,7 @@ def _stems(counts: DataFrame, texts: dict[int, int]) -> dict[str, float]:
     longer = totals.groupBy(shorter).agg(F.max("toxic").alias("longer"))
     whole = F.coalesce("longer", F.lit(0)) < _GOES_ON * F.col("toxic")
     strong = checkpoint(totals.filter(_telling(texts)).join(longer, "stem", "left").filter(whole).drop("longer"))
-    begins = strong.select(F.col("stem").alias("whole"), _beginnings("stem", SHORTEST_STEM, F.length("stem") - 1).alias("stem"))
+    begins = strong.select(F.col("stem").alias("whole"), _beginnings("stem", F.lit(SHORTEST_STEM), F.length("stem") - 1).alias("stem"))
     covered = begins.join(strong, "stem", "left_semi").select(F.col("whole").alias("stem"))
     kept = strong.join(covered, "stem", "left_anti").collect()
     return {r["stem"]: _ratio(r["toxic"], r["clean"], texts) for r in kept}
@@ -253,30 +264,23 @@ def _misspelled(counts: DataFrame, plain: dict[str, float], texts: dict[int, int
     }
 
 
-def _fitted(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Coefficients of a logistic regression held near the assumed ones, by Newton's method."""
-    x, found = np.column_stack([np.ones(len(features)), features]), _COEFFICIENTS
-    while True:
-        p = 1 / (1 + np.exp(-x @ found))
-        slope = x.T @ (toxic - p) - (found - _COEFFICIENTS)
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.eye(3), slope)
-        found = found + step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 1e-6:
-            return found
-
-
 def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Learn from the labelled ``docs`` (text, toxic); about ``sample`` of them fit the probability."""
-    labelled = docs.filter("toxic IS NOT NULL AND text IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
+    """Learn from the labelled ``docs`` (text, toxic); about ``sample`` of them fit the probability.
+
+    Where ``docs`` is itself a sample, its column ``weight`` says how many documents each row stands for.
+    """
+    weight = F.col("weight") if "weight" in docs.columns else F.lit(1.0)
+    labelled = docs.filter("toxic IS NOT NULL AND text IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"), weight.alias("weight"))
     counts = _word_counts(labelled)
     every = counts.filter("word = ''").first()
     texts = {1: every["toxic"], 0: every["clean"]} if every else {1: 0, 0: 0}
     plain = dict.fromkeys(TERMS, ASSUMED_WEIGHT) | _stems(counts, texts)
     model = ToxicityModel(plain, _misspelled(counts, plain, texts))
     drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(max(sum(texts.values()), 1))) < sample)
-    rows = _with_evidence(drawn.groupBy("text").agg(F.max("toxic").alias("toxic")), model).toPandas()
+    once = drawn.groupBy("text").agg(F.max("toxic").alias("toxic"), F.max("weight").alias("weight"))
+    rows = _with_evidence(once, model).toPandas()
     features = np.column_stack(_features(rows["evidence"], rows["density"], np.log1p, np.sqrt, np.minimum))
-    model.coefficients = _fitted(features, rows["toxic"].to_numpy())
+    model.coefficients = fit_logistic(features, rows["toxic"].to_numpy(), rows["weight"].to_numpy(), _COEFFICIENTS)
     return model
 
 

@@ -135,8 +135,8 @@ def test_repairs_match_a_search_of_all_edits(spark):
     # Roles and texts are made up, faults included.
     said = ["Yes.", "No!", "so then", " \n", "Why? "]
     conversations = [
-        [(rng.choice(["system", "user", "user", "assistant", "assistant", "tool", ""]), rng.choice(said)) for _ in range(rng.randrange(1, 5))]
-        for _ in range(60)
+        [(rng.choice(["system", "user", "user", "assistant", "assistant", "tool", ""]), rng.choice(said)) for _ in range(n)]
+        for n in [4, 4, *(rng.randrange(1, 4) for _ in range(60))]
     ]
     rows = [(i, n, role, text, "x") for i, c in enumerate(conversations) for n, (role, text) in enumerate(c)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, cost string").repartition(4)
