@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart.llm import exact_duplicates, language, near_duplicates, packing, toxicity
+from reviewmart.llm.labels import labelled_sample
 from reviewmart.llm.queries import END_ID, WORD_TOKENIZER, tokenizer_file, with_digests
 from reviewmart.session import shared_dir
 
@@ -24,8 +25,8 @@ LEAST_LANGUAGE_SHARE = 0.5
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Drop documents that are probably toxic, by a model learned from ``labels``."""
-    labels = spark.read.parquet(f"{input_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.learn(docs.join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{input_dir}/labels.parquet")
+    model = toxicity.learn(labelled_sample(docs, labels, "toxic", toxicity.LABELLED_DOCUMENTS))
     return _kept(docs, lambda rows: toxicity.score(rows, model).filter(F.col("score") < TOXIC))
 
 
