@@ -1,6 +1,6 @@
 """Command line: rebuild the warehouse from a folder of raw inputs.
 
-    python -m reviewmart INPUT_DIR OUTPUT_ROOT [--csv] [--strict-logs]
+    python -m reviewmart INPUT_DIR OUTPUT_ROOT [--csv] [--permissive-logs]
 
 INPUT_DIR holds log_reviews, movie_review and user_purchase as Parquet
 tables (or as CSV files with --csv). OUTPUT_ROOT receives the staging
@@ -25,11 +25,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input_dir")
     parser.add_argument("output_root")
     parser.add_argument("--csv", action="store_true", help="raw inputs are headed CSV files")
-    parser.add_argument("--strict-logs", action="store_true", help="fail on a malformed log document")
+    parser.add_argument("--permissive-logs", action="store_true", help="quarantine malformed log documents instead of failing")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("reviewmart-refresh").getOrCreate()
     raw = W.read_raw_csv_inputs(spark, args.input_dir) if args.csv else W.read_raw_inputs(spark, args.input_dir)
-    W.refresh_warehouse(spark, raw, L.WarehouseLayout(args.output_root.rstrip("/")), strict_logs=args.strict_logs)
+    W.refresh_warehouse(spark, raw, L.WarehouseLayout(args.output_root.rstrip("/")), strict_logs=not args.permissive_logs)
     for row in W.table_row_counts(spark, W.WAREHOUSE_TABLES).collect():
         print(f"{row.table_name}\t{row.row_count}")
 

@@ -1,19 +1,18 @@
-"""Parsing the XML activity-log documents.
+"""Parsing the XML activity-log documents with an XML parser, one document at a time.
 
-One ``from_xml`` call parses a whole document; every field is declared as an
-array at both the ``log`` level and the element level, so repeated elements
-keep document order and the first non-empty text can be picked. Surrounding
-spaces are kept. Malformed documents land in a corrupt-record field instead
-of failing; the root element name, and that nothing but white space,
-comments or processing instructions follows the root, are checked
-separately because ``from_xml`` reads the first element and ignores the rest.
+Documents come from outside, so nothing about their form is taken for granted:
+comments, document types, repeated elements and any amount of text around the
+root are read as the XML standard has it, names compare exactly, and a document
+that the parser refuses is reported as not well-formed instead of failing.
 """
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ROOT_TAG = "reviewlog"
 
@@ -27,73 +26,38 @@ LOG_ELEMENTS = {
     "phoneNumber": "phone_number",
 }
 
-CORRUPT_FIELD = "_corrupt_record"
-
-_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "log",
-            T.ArrayType(
-                T.StructType([T.StructField(name, T.ArrayType(T.StringType())) for name in LOG_ELEMENTS])
-            ),
-        ),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
-    ]
-)
-
-_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "ignoreSurroundingSpaces": "false",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
-}
-
-# Name of the first element, after an optional XML declaration and comments.
-_ROOT_PATTERN = r"(?s)^\s*(?:<\?xml.*?\?>)?\s*(?:<!--.*?-->\s*)*<([^\s/>!?]+)"
-
-# The root element (self-closing, or up to the last end tag of its name) may be
-# followed only by white space, comments and processing instructions.
-_NOTHING_AFTER_ROOT = (
-    r"(?s)^\s*(?:<\?xml.*?\?>)?\s*(?:<!--.*?-->\s*)*<([^\s/>!?]+)(?:[^>]*/>|.*</\1\s*>)"
-    r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
-)
-
-# An end tag of the root with another start tag of it after: two documents in one text.
-_SECOND_ROOT = rf"(?s)</{ROOT_TAG}\s*>.*<{ROOT_TAG}[\s/>]"
-
 # Document status values; None means usable.
 NULL_DOCUMENT = "null_document"
 NOT_WELL_FORMED = "not_well_formed"
 WRONG_ROOT = "wrong_root"
 
+_FIELDS = ["problem", *LOG_ELEMENTS.values()]
+_STRUCT = pa.struct([(name, pa.string()) for name in _FIELDS])
+
+
+def read_document(doc: str | None) -> dict[str, str]:
+    """A document's problem, or the text of the first non-empty element of each name, in document order."""
+    if doc is None:
+        return {"problem": NULL_DOCUMENT}
+    try:
+        root = ElementTree.fromstring(doc)
+    except ElementTree.ParseError:
+        return {"problem": NOT_WELL_FORMED}
+    if root.tag != ROOT_TAG:
+        return {"problem": WRONG_ROOT}
+    found: dict[str, str] = {}
+    for entry in root.iterfind("log"):
+        for element in entry:
+            column = LOG_ELEMENTS.get(element.tag)
+            if column and element.text and column not in found:
+                found[column] = element.text
+    return found
 
-def parse_document(doc: Column) -> Column:
-    """Struct with ``log`` (array of per-log element arrays) and the corrupt-record text."""
-    return F.from_xml(doc, _SCHEMA, _OPTIONS)
-
-
-def root_tag(doc: Column) -> Column:
-    """Name of the document's root element ('' when none is found)."""
-    return F.regexp_extract(doc, _ROOT_PATTERN, 1)
-
-
-def document_problem(doc: Column, parsed: Column) -> Column:
-    """First reason a document cannot be used, or NULL when it can."""
-    return (
-        F.when(doc.isNull(), F.lit(NULL_DOCUMENT))
-        .when(
-            parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull() | ~doc.rlike(_NOTHING_AFTER_ROOT) | doc.rlike(_SECOND_ROOT),
-            F.lit(NOT_WELL_FORMED),
-        )
-        .when(root_tag(doc) != F.lit(ROOT_TAG), F.lit(WRONG_ROOT))
-    )
 
+def parse_document(doc: Column) -> Column:
+    """Struct of ``problem`` (NULL for a usable document) and the text of each log element."""
 
-def first_text(doc: Column, parsed: Column, element: str) -> Column:
-    """Text of the first non-empty ``element`` child of any ``log``, in document order.
+    def parse(docs: pa.Array) -> pa.Array:
+        return pa.array(map(read_document, docs.to_pylist()), _STRUCT)
 
-    ``from_xml`` takes names in any case, so the text must have the tags as they are written here.
-    """
-    per_log = F.transform(parsed["log"], lambda entry: entry[element])
-    texts = F.flatten(F.array_compact(per_log))
-    non_empty = F.filter(texts, lambda t: t != F.lit(""))
-    return F.when(doc.contains("<log") & doc.contains(f"<{element}"), F.get(non_empty, 0))
+    return F.arrow_udf(parse, ", ".join(f"{name} string" for name in _FIELDS))(doc)

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import dates, text
 from ..functions import xml as xmlf
+from ..session import checkpoint
 from ..sources import catalog, files
 from ..sources.jdbc import JdbcTarget, jdbc_scan, jdbc_truncate_load
 from . import layout as L
@@ -28,20 +28,8 @@ def parse_logs(raw_logs: DataFrame) -> DataFrame:
 
     Columns: id_review, log, problem, log_date_text and the staged columns.
     """
-    doc = F.col("log")
-    parsed = raw_logs.select(
-        F.col("id_review").cast("bigint").alias("id_review"),
-        doc,
-        xmlf.parse_document(doc).alias("_doc"),
-    )
-    with_problem = parsed.withColumn("problem", xmlf.document_problem(F.col("log"), F.col("_doc")))
-    usable = F.col("problem").isNull()
-    fields = {
-        column: F.when(usable, xmlf.first_text(F.col("log"), F.col("_doc"), element))
-        for element, column in xmlf.LOG_ELEMENTS.items()
-    }
-    out = with_problem.select("id_review", "log", "problem", *[c.alias(n) for n, c in fields.items()])
-    return out.withColumn("log_date", dates.parse_log_date(F.col("log_date_text")))
+    parsed = raw_logs.select(F.col("id_review").cast("bigint").alias("id_review"), "log", xmlf.parse_document(F.col("log")).alias("_doc"))
+    return parsed.select("id_review", "log", "_doc.*").withColumn("log_date", dates.parse_log_date(F.col("log_date_text")))
 
 
 def staged_logs(parsed_logs: DataFrame, strict: bool = False) -> DataFrame:
@@ -163,10 +151,9 @@ def typed_purchases(raw_purchases: DataFrame) -> DataFrame:
     )
 
 
-def stg_user_purchase(raw_purchases: DataFrame) -> DataFrame:
-    """Valid purchase lines in the declared staging schema."""
-    typed = typed_purchases(raw_purchases).filter(F.col("reason").isNull())
-    return typed.select(
+def valid_purchases(typed: DataFrame) -> DataFrame:
+    """Lines of :func:`typed_purchases` that break no rule, in the declared staging schema."""
+    return typed.filter(F.col("reason").isNull()).select(
         "invoice_number",
         "stock_code",
         "detail",
@@ -178,15 +165,28 @@ def stg_user_purchase(raw_purchases: DataFrame) -> DataFrame:
     )
 
 
+def rejected_purchases(typed: DataFrame) -> DataFrame:
+    """Lines of :func:`typed_purchases` that break a rule, as they were, with the first rule each breaks."""
+    return typed.filter(F.col("reason").isNotNull()).select([f.name for f in schemas.RAW_PURCHASE.fields] + ["reason"])
+
+
+def stg_user_purchase(raw_purchases: DataFrame) -> DataFrame:
+    """Valid purchase lines in the declared staging schema."""
+    return valid_purchases(typed_purchases(raw_purchases))
+
+
 def purchase_quarantine(raw_purchases: DataFrame) -> DataFrame:
     """Raw purchase lines the typed load rejects, with the first rule each breaks."""
-    typed = typed_purchases(raw_purchases).filter(F.col("reason").isNotNull())
-    return typed.select([f.name for f in schemas.RAW_PURCHASE.fields] + ["reason"])
+    return rejected_purchases(typed_purchases(raw_purchases))
 
 
 # ---------------------------------------------------------------- publishing
 
 
+class MalformedLogs(ValueError):
+    """Raw logs hold documents that are not well-formed, and the run was not told to put up with them."""
+
+
 def _publish(spark: SparkSession, df: DataFrame, layout: L.WarehouseLayout, name: str) -> DataFrame:
     path = layout.path(name)
     files.parquet_overwrite(df, path)
@@ -195,20 +195,45 @@ def _publish(spark: SparkSession, df: DataFrame, layout: L.WarehouseLayout, name
 
 
 def publish_logs(
-    spark: SparkSession, raw_logs: DataFrame, layout: L.WarehouseLayout, strict: bool = False
+    spark: SparkSession, raw_logs: DataFrame, layout: L.WarehouseLayout, strict: bool = True
 ) -> DataFrame:
     """Write the log staging table and its quarantine; return the staged rows read back.
 
-    Both outputs come from one parse of each document: the parsed rows are
-    kept on the executors' disks between the two writes (a lost block is
-    parsed again from its lineage).
+    A document that is not well-formed raises :class:`MalformedLogs` before
+    any table is touched; with ``strict=False`` it is quarantined and its
+    fields are NULL. Each document is parsed once: check and both outputs
+    read the parsed rows from a checkpoint.
+    """
+    parsed = checkpoint(parse_logs(raw_logs))
+    if strict:
+        malformed = parsed.filter(F.col("problem") == xmlf.NOT_WELL_FORMED).count()
+        if malformed:
+            raise MalformedLogs(f"{malformed} log documents are not well-formed; stage with strict=False to quarantine them")
+    files.parquet_overwrite(log_quarantine(parsed), layout.path(L.QUARANTINE_LOG))
+    return _publish(spark, staged_logs(parsed), layout, L.STG_LOG)
+
+
+STRICT_CHECK_SCHEMA = "setting string, malformed bigint, failed boolean, table_rows bigint"
+
+
+def check_strict_staging(spark: SparkSession, raw_logs: DataFrame, layout: L.WarehouseLayout) -> DataFrame:
+    """Stage ``raw_logs`` by default and permissively, starting from an empty table; report both runs.
+
+    Shows that the default setting refuses malformed documents and that a
+    refused run leaves the table as it was. Any other error is raised.
     """
-    parsed = parse_logs(raw_logs).persist(StorageLevel.DISK_ONLY)
-    try:
-        files.parquet_overwrite(log_quarantine(parsed), layout.path(L.QUARANTINE_LOG))
-        return _publish(spark, staged_logs(parsed, strict=strict), layout, L.STG_LOG)
-    finally:
-        parsed.unpersist()
+    _publish(spark, spark.createDataFrame([], schemas.STG_LOG), layout, L.STG_LOG)
+    runs = []
+    for setting, options in (("default", {}), ("permissive", {"strict": False})):
+        failed = False
+        try:
+            publish_logs(spark, raw_logs, layout, **options)
+        except MalformedLogs:
+            failed = True
+        runs.append((setting, failed, catalog.table_scan(spark, L.STG_LOG).count()))
+    quarantined = files.parquet_scan(spark, layout.path(L.QUARANTINE_LOG))
+    malformed = quarantined.filter(F.col("reason") == xmlf.NOT_WELL_FORMED).count()
+    return spark.createDataFrame([(setting, malformed, failed, rows) for setting, failed, rows in runs], STRICT_CHECK_SCHEMA)
 
 
 def publish_reviews(
@@ -235,8 +260,9 @@ def publish_purchases(
     the declared types; write the staging table. Without a relational target
     the valid lines go straight to the JSON export.
     """
-    files.parquet_overwrite(purchase_quarantine(raw_purchases), layout.path(L.QUARANTINE_PURCHASE))
-    valid = stg_user_purchase(raw_purchases)
+    typed = checkpoint(typed_purchases(raw_purchases))
+    files.parquet_overwrite(rejected_purchases(typed), layout.path(L.QUARANTINE_PURCHASE))
+    valid = valid_purchases(typed)
     if relational is not None:
         jdbc_truncate_load(valid, relational)
         valid = jdbc_scan(spark, relational).select([f.name for f in schemas.STG_PURCHASE.fields])

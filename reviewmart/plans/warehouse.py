@@ -101,9 +101,12 @@ def refresh_warehouse(
     layout: L.WarehouseLayout,
     relational: JdbcTarget | None = None,
     as_of: dt.datetime | None = None,
-    strict_logs: bool = False,
+    strict_logs: bool = True,
 ) -> BuiltWarehouse:
-    """Rebuild all nine tables from the raw inputs, in dependency order."""
+    """Rebuild all nine tables from the raw inputs, in dependency order.
+
+    A malformed log document fails the run unless ``strict_logs`` is false.
+    """
     logs = staging.publish_logs(spark, raw.logs, layout, strict=strict_logs)
     reviews = staging.publish_reviews(spark, raw.reviews, layout)
     purchases = staging.publish_purchases(spark, raw.purchases, layout, relational)

@@ -4,7 +4,8 @@
 ``movie_review``, ``user_purchase``). Jobs that publish tables write them
 below the cluster's shared folder (``spark.checkpoint.dir``), one folder per
 job and input, and return what they published read back. Jobs that only
-report return a lazy DataFrame.
+report return a lazy DataFrame. Raw logs are staged permissively here: malformed
+documents are quarantined.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def _raw(spark: SparkSession, input_dir: str) -> W.RawInputs:
 def stg_log_review(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flatten the XML logs into the log staging table (malformed documents quarantined)."""
     layout = _layout(spark, input_dir, "stg_log_review")
-    return staging.publish_logs(spark, _raw(spark, input_dir).logs, layout)
+    return staging.publish_logs(spark, _raw(spark, input_dir).logs, layout, strict=False)
 
 
 def stg_movie_review(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -85,12 +86,18 @@ def staging_tables_register(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the three staging jobs, register their folders by name and count each name's rows."""
     layout = _layout(spark, input_dir, "staging_tables_register")
     raw = _raw(spark, input_dir)
-    staging.publish_logs(spark, raw.logs, layout)
+    staging.publish_logs(spark, raw.logs, layout, strict=False)
     staging.publish_reviews(spark, raw.reviews, layout)
     staging.publish_purchases(spark, raw.purchases, layout)
     return W.register_staging_tables(spark, layout)
 
 
+def log_staging_strict_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether log staging refuses malformed documents by default and then keeps the earlier table."""
+    layout = _layout(spark, input_dir, "log_staging_strict_check")
+    return staging.check_strict_staging(spark, _raw(spark, input_dir).logs, layout)
+
+
 # ---------------------------------------------------------------- dimensions and fact
 
 
@@ -127,7 +134,7 @@ def dim_os(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, input_dir: str, job: str) -> W.BuiltWarehouse:
-    return W.refresh_warehouse(spark, _raw(spark, input_dir), _layout(spark, input_dir, job))
+    return W.refresh_warehouse(spark, _raw(spark, input_dir), _layout(spark, input_dir, job), strict_logs=False)
 
 
 def fact_movie_analytics(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -139,7 +146,7 @@ def fact_movie_analytics(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     layout = _layout(spark, input_dir, "fact_movie_analytics")
     raw = _raw(spark, input_dir)
-    logs = staging.publish_logs(spark, raw.logs, layout)
+    logs = staging.publish_logs(spark, raw.logs, layout, strict=False)
     reviews = staging.stg_movie_review(raw.reviews)
     purchases = staging.stg_user_purchase(raw.purchases)
     return W.build_dimensions_and_fact(spark, logs, reviews, purchases, layout).fact

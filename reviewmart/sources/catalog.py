@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from .files import current_folder
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -50,8 +52,11 @@ def external_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
 
     Registering the same folder again only refreshes the name, so a rewritten
     folder shows its new contents; a different folder replaces the registration.
+    For a dataset that :func:`.files.parquet_overwrite` replaces, the name
+    moves to its current rows.
     """
     _ensure_namespace_near(spark, name, path)
+    path = current_folder(spark, path)
     if _same_path(_table_location(spark, name), path):
         spark.catalog.refreshTable(name)
     else:
@@ -72,7 +77,8 @@ def create_table_if_absent(spark: SparkSession, name: str, schema: T.StructType,
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table by name."""
+    """Read a table by name, as it is now, whatever this session knew of it before."""
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

@@ -116,9 +116,37 @@ def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
+# What ends the names of a replaced dataset's two folders; the one written last and whole is current.
+_SLOTS = (".a", ".b")
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """Where the rows of the dataset at ``path`` lie now: ``path`` itself unless it was written by :func:`parquet_overwrite`."""
+    path = path.rstrip("/")
+    written = {}
+    for slot in _SLOTS:
+        fs, marker = _hadoop_path(spark, f"{path}{slot}/_SUCCESS")
+        if fs.exists(marker):
+            written[slot] = fs.getFileStatus(marker).getModificationTime()
+    return path + max(written, key=written.get) if written else path
+
+
 def parquet_overwrite(df: DataFrame, path: str) -> None:
-    """Replace an unpartitioned Parquet dataset."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace an unpartitioned Parquet dataset; a write that fails leaves the earlier rows readable.
+
+    New rows go to the one of two folders that is not current, and become
+    current when Spark marks them complete. :func:`parquet_scan` and the
+    catalog find the current folder. Rows may come from the dataset itself.
+    """
+    path = path.rstrip("/")
+    current = current_folder(df.sparkSession, path)
+    slot = _SLOTS[1] if current.endswith(_SLOTS[0]) else _SLOTS[0]
+    df.write.mode("overwrite").parquet(path + slot)
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -126,4 +154,4 @@ def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = N
     reader = spark.read.option("pathGlobFilter", "*.parquet")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(current_folder(spark, path))

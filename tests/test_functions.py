@@ -167,3 +167,22 @@ def test_log_documents_with_text_around_the_root(spark):
     rows = spark.createDataFrame(list(enumerate(cases)), "id_review long, log string")
     got = {r.log: (r.problem, r.device) for r in staging.parse_logs(rows).collect()}
     assert got == cases
+
+
+def test_log_documents_as_an_xml_parser_reads_them(spark):
+    # Made up for the test: well-formed documents that look unusual, and damaged ones.
+    good = "<reviewlog><log><device>Tablet</device></log></reviewlog>"
+    cases = {
+        "<!-- note -->\n" * 100_000 + good: (None, "Tablet"),
+        "<!DOCTYPE reviewlog>" + good: (None, "Tablet"),
+        f"<!-- {good} -->{good}<!-- </reviewlog> -->": (None, "Tablet"),
+        "<reviewlog><log><Device>a</Device><device></device></log></reviewlog>": (None, None),
+        "<reviewlog><log><device><![CDATA[</reviewlog>]]></device></log></reviewlog>": (None, "</reviewlog>"),
+        "<reviewlog><other><device>a</device></other><log/><log><device>b</device></log></reviewlog>": (None, "b"),
+        "<reviewlog>" + "<log>" * 2000 + "</log>" * 2000 + "</reviewlog>": (None, None),
+        "<reviewlog><log><device>&unknown;</device></log></reviewlog>": (xmlf.NOT_WELL_FORMED, None),
+        "": (xmlf.NOT_WELL_FORMED, None),
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "id_review long, log string")
+    got = {r.log: (r.problem, r.device) for r in staging.parse_logs(rows).collect()}
+    assert got == cases

@@ -182,8 +182,8 @@ def test_refresh_from_csv_equals_refresh_from_parquet(spark, small, tmp_path):
             writer = csv.writer(handle, quoting=csv.QUOTE_STRINGS)
             writer.writerow(rel.columns)
             writer.writerows(rel.fetchall())
-    from_csv = W.refresh_warehouse(spark, W.read_raw_csv_inputs(spark, str(folder)), L.WarehouseLayout(str(tmp_path / "a")), as_of=AS_OF)
-    from_parquet = W.refresh_warehouse(spark, W.read_raw_inputs(spark, small), L.WarehouseLayout(str(tmp_path / "b")), as_of=AS_OF)
+    from_csv = W.refresh_warehouse(spark, W.read_raw_csv_inputs(spark, str(folder)), L.WarehouseLayout(str(tmp_path / "a")), as_of=AS_OF, strict_logs=False)
+    from_parquet = W.refresh_warehouse(spark, W.read_raw_inputs(spark, small), L.WarehouseLayout(str(tmp_path / "b")), as_of=AS_OF, strict_logs=False)
     from compare import normalize_rows
 
     assert normalize_rows(from_csv.fact.collect()) == normalize_rows(from_parquet.fact.collect())

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewmart import schemas
+from reviewmart.plans import layout as L
 from reviewmart.plans import staging
 from reviewmart.sources import catalog, files
 
@@ -106,3 +107,30 @@ def test_create_table_if_absent_is_idempotent(spark, scratch):
     catalog.create_table_if_absent(spark, "stgtest.purchases", schemas.STG_PURCHASE, f"{scratch}/purchases")
     catalog.create_table_if_absent(spark, "stgtest.purchases", schemas.STG_PURCHASE, f"{scratch}/purchases")
     assert spark.table("stgtest.purchases").schema == schemas.STG_PURCHASE
+
+
+def test_a_failed_write_leaves_the_earlier_rows(spark, scratch):
+    path = f"{scratch}/kept"
+    for rows in (5, 4, 3):
+        files.parquet_overwrite(spark.range(rows), path)
+    with pytest.raises(Exception):
+        files.parquet_overwrite(spark.range(9).select(F.raise_error(F.lit("stopped")).cast("long").alias("id")), path)
+    assert catalog.external_table(spark, "stgtest.kept", path).count() == files.parquet_scan(spark, path).count() == 3
+    files.parquet_overwrite(files.parquet_scan(spark, path).filter("id > 0"), path)
+    assert files.parquet_scan(spark, path).count() == 2
+
+
+def test_refused_logs_leave_the_staging_table(spark, scratch):
+    layout = L.WarehouseLayout(scratch)
+    # Made-up documents, the second one cut off.
+    good = (1, "<reviewlog><log><os>Linux</os></log></reviewlog>")
+    logs = [spark.createDataFrame(rows, schemas.RAW_LOG) for rows in ([good], [good, good, (2, "<reviewlog><log>")])]
+    staging.publish_logs(spark, logs[0], layout)
+    with pytest.raises(staging.MalformedLogs, match="1 log documents"):
+        staging.publish_logs(spark, logs[1], layout)
+    assert catalog.table_scan(spark, L.STG_LOG).count() == 1
+    assert staging.publish_logs(spark, logs[1], layout, strict=False).count() == 3
+    for raw, malformed in zip(logs, (0, 1)):
+        runs = {r.setting: r for r in staging.check_strict_staging(spark, raw, layout).collect()}
+        assert runs["default"][1:] == (malformed, malformed > 0, 0 if malformed else raw.count())
+        assert runs["permissive"][1:] == (malformed, False, raw.count())
