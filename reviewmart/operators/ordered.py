@@ -85,3 +85,43 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str) -> DataF
     return joined.withColumn(out, F.greatest(F.col("__local"), F.col("__carry"))).drop(
         _PART, "__local", "__carry"
     )
+
+
+def latest_match(left: DataFrame, right: DataFrame, keys: Sequence[str], at: str, columns: dict[str, str]) -> DataFrame:
+    """``left`` with values of the latest row of ``right`` that has the same ``keys`` and is not after it (an as-of join).
+
+    ``at`` orders the rows of both. ``columns`` maps columns of ``right`` to
+    their names in the result; among rows with equal keys and ``at`` the one with
+    the greatest values counts. Rows of ``left`` without a match, or with a NULL
+    key or ``at``, get NULLs. Both sides are scanned as one ordered sequence, so
+    a key with any number of rows spreads over many tasks.
+    """
+    names = F.struct(*[F.col(c).alias(name) for c, name in columns.items()])
+    complete = F.lit(True)
+    for c in [*keys, at]:
+        complete &= F.col(c).isNotNull()
+    matches = right.filter(complete).groupBy(*keys, at).agg(F.max(names).alias("__match"))
+    asking = left.filter(complete).select(*keys, at, F.struct(*left.columns).alias("__row"))
+    both = asking.withColumn("__asks", F.lit(1)).unionByName(matches.withColumn("__asks", F.lit(0)), allowMissingColumns=True)
+    tagged = _range_tagged(both, [*keys, at, "__asks"])
+
+    key, place = F.struct(*keys), F.struct(*keys, at, "__asks")
+    found = F.col("__match").isNotNull()
+    edges = tagged.groupBy(_PART).agg(
+        F.min_by(key, place).alias("first"),
+        F.max_by(F.when(found, F.struct(key.alias("key"), "__match")), F.when(found, place)).alias("last"),
+    )
+    # What the rows of a partition's first key take over: the latest match of that key in the partitions before.
+    first = F.struct(F.col("first").alias("key"), F.lit(0).alias("order"), F.lit(None).cast(matches.schema["__match"].dataType).alias("match"))
+    last = F.struct(F.col("last.key").alias("key"), F.lit(1).alias("order"), F.col("last.__match").alias("match"))
+    ends = edges.select(_PART, F.explode(F.array(first, last)).alias("end")).select(_PART, "end.*")
+    before = Window.partitionBy("key").orderBy(_PART, "order").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.withColumn("__carried", F.last("match", ignorenulls=True).over(before)).filter("order = 0")
+    carried = carried.select(_PART, F.col("key").alias("__first"), "__carried")
+
+    so_far = Window.partitionBy(_PART, *keys).orderBy(at, "__asks").rowsBetween(Window.unboundedPreceding, 0)
+    scanned = tagged.withColumn("__latest", F.last("__match", ignorenulls=True).over(so_far)).filter("__asks = 1")
+    joined = scanned.join(F.broadcast(carried), _PART, "left")
+    latest = F.coalesce("__latest", F.when(key == F.col("__first"), F.col("__carried")))
+    matched = joined.select("__row", latest.alias("__latest")).select("__row.*", *[f"__latest.{name}" for name in columns.values()])
+    return matched.unionByName(left.filter(~complete), allowMissingColumns=True)

@@ -8,7 +8,7 @@ fan-out of repeated ids through the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -246,3 +246,32 @@ def review_word_counts(raw_reviews: DataFrame) -> DataFrame:
     return exploded.groupBy(F.col("m.word").alias("word")).agg(
         F.sum("m.o").cast("bigint").alias("occurrences"), F.sum("m.r").cast("bigint").alias("reviews")
     )
+
+
+# What reviewers may talk about, and the words that show it.
+ASPECTS = {
+    "story": ("story", "plot", "script", "ending"),
+    "acting": ("cast", "actor", "actress", "character"),
+    "music": ("music", "score", "soundtrack"),
+    "picture": ("camera", "effects", "lighting", "editing"),
+}
+
+
+def review_aspect_sentiment(raw_reviews: DataFrame, aspects: Mapping[str, Iterable[str]] = ASPECTS) -> DataFrame:
+    """Per aspect (always all of them): the reviews that mention one of its words, and how many of those are positive.
+
+    Each text is split into words once and compared with all lists; four sums
+    leave each task. Words compare in any case, and repeats count once.
+    """
+    text, lists = F.col("review_str"), {name: T.literal_array(w.lower() for w in words) for name, words in aspects.items()}
+    read = raw_reviews.select(T.words(text).alias("words"), T.positive_flag(text).alias("positive"))
+    mentions = [T.boolean_flag(T.lexicon_match("words", words)).alias(f"m{i}") for i, words in enumerate(lists.values())]
+    flagged = read.select("positive", *mentions)
+    sums = [F.sum(F.col(f"m{i}") * by).alias(f"{name}{i}") for i in range(len(lists)) for name, by in (("n", 1), ("p", F.col("positive")))]
+    totals = flagged.agg(*sums)
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+
+    items = [(F.lit(name), total(f"n{i}"), total(f"p{i}"), F.try_divide(total(f"p{i}").cast("double"), total(f"n{i}").cast("double"))) for i, name in enumerate(lists)]
+    return totals.select(_rows(items, ["aspect", "reviews", "positive", "positive_share"]).alias("r")).select("r.*")

@@ -8,6 +8,7 @@ alternative whose existing keys never change.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -102,15 +103,27 @@ def publish_dimension(
 def publish_dimensions(
     spark: SparkSession, logs: DataFrame, layout: L.WarehouseLayout
 ) -> dict[str, tuple[DataFrame, int]]:
-    """All five dimensions of one run, each written replacing earlier contents."""
+    """All five dimensions of one run, each written replacing earlier contents and registered by name."""
     out = {}
+    catalog.create_namespace(spark, "dw", layout.namespace_path("dw"))
     for name, (dim, n) in build_dimensions(logs).items():
-        path = layout.path(DIMENSIONS[name].table)
-        files.parquet_overwrite(dim, path)
-        out[name] = (files.parquet_scan(spark, path), n)
+        table = DIMENSIONS[name].table
+        files.parquet_overwrite(dim, layout.path(table))
+        out[name] = (catalog.external_table(spark, table, layout.path(table)), n)
     return out
 
 
+def dimension_rows(spark: SparkSession) -> DataFrame:
+    """What a reader of the dimensions' names sees: (table_name, id, value), a row for each row of each table."""
+    tables = [
+        catalog.table_scan(spark, spec.table).select(
+            F.lit(spec.table).alias("table_name"), F.col(spec.key).alias("id"), F.col(spec.column).cast("string").alias("value")
+        )
+        for spec in DIMENSIONS.values()
+    ]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def merge_location_dimension(existing: DataFrame, logs: DataFrame) -> DataFrame:
     """Append locations not yet in ``existing`` with keys after its largest, ascending, NULL first.
 

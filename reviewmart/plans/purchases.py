@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.business import is_cancellation, line_amount
-from ..operators.ordered import lag_within
+from ..operators.ordered import lag_within, latest_match
 from ..operators.ranking import top_rows
 
 DEFAULT_RFM_AS_OF = dt.date(2011, 12, 10)
@@ -234,3 +234,12 @@ def hourly_purchase_pattern(purchases: DataFrame) -> DataFrame:
             _sum_amount(amount).alias("net_amount"),
         )
     )
+
+
+def cancellation_matches(purchases: DataFrame) -> DataFrame:
+    """Each cancelled line with the customer's latest earlier sale of the same product, to set returns against sales."""
+    cancelled = purchases.filter(is_cancellation()).select("invoice_number", "stock_code", "customer_id", "invoice_date", "quantity")
+    sales = purchases.filter(~is_cancellation() & F.col("invoice_number").isNotNull())
+    sales = sales.select("customer_id", "stock_code", "invoice_date", "invoice_number", F.col("invoice_date").alias("sold_at"))
+    columns = {"invoice_number": "sale_invoice", "sold_at": "sale_date"}
+    return latest_match(cancelled, sales, ["customer_id", "stock_code"], "invoice_date", columns)

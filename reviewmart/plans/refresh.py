@@ -158,3 +158,26 @@ def refresh_fact(
     both = carried.select(columns).unionByName(recomputed.select(columns))
     numbered, _ = number_rows(both, [F.col(k).asc_nulls_first() for k in schemas.FACT_KEYS], "id_fact_movie_analytics")
     return numbered.select("id_fact_movie_analytics", *columns), dims
+
+
+MEASURES = {"amount_collected": "old_amount", "review_score": "old_score", "review_count": "old_count"}
+
+
+def fact_changes(old_fact: DataFrame, old_dims: facts.DimensionSet, fact: DataFrame, dims: facts.DimensionSet) -> DataFrame:
+    """Each fact row after a refresh, by its dimension values, with its measures before and after and what changed.
+
+    ``change`` is 'added' for rows that did not exist, 'changed' where a
+    measure differs (NULL differs from a number), else 'unchanged'.
+    """
+    before = _values_of(old_fact, old_dims).select(
+        *[F.col(c).alias(f"__{c}") for c in VALUE_COLUMNS], *[F.col(c).alias(name) for c, name in MEASURES.items()], F.lit(True).alias("__known")
+    )
+    after = _values_of(fact, dims).select(*VALUE_COLUMNS, *MEASURES)
+    same_row, same_measures = F.lit(True), F.lit(True)
+    for c in VALUE_COLUMNS:
+        same_row &= F.col(c).eqNullSafe(F.col(f"__{c}"))
+    for c, name in MEASURES.items():
+        same_measures &= F.col(c).eqNullSafe(F.col(name))
+    change = F.when(F.col("__known").isNull(), "added").when(same_measures, "unchanged").otherwise("changed")
+    joined = after.join(before, same_row, "left")
+    return joined.select(*VALUE_COLUMNS, *MEASURES.values(), *MEASURES, change.alias("change"))

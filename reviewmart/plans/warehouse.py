@@ -89,9 +89,7 @@ def build_dimensions_and_fact(
     """Dimensions from the staged logs, then the fact from the same run's dimensions."""
     dims = D.publish_dimensions(spark, logs, layout)
     fact = facts.publish_fact(spark, logs, reviews, purchases, dims, layout, as_of)
-    for name in [spec.table for spec in D.DIMENSIONS.values()] + [L.FACT]:
-        catalog.create_namespace(spark, "dw", layout.namespace_path("dw"))
-        catalog.external_table(spark, name, layout.path(name))
+    catalog.external_table(spark, L.FACT, layout.path(L.FACT))
     return BuiltWarehouse(logs, reviews, purchases, dims, fact)
 
 

@@ -133,6 +133,13 @@ def dim_os(spark: SparkSession, input_dir: str) -> DataFrame:
     return _dimension(spark, input_dir, "os")
 
 
+def dimension_tables_publish(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the five dimensions by name after log staging alone; return what a reader of the names sees."""
+    layout = _layout(spark, input_dir, "dimension_tables_publish")
+    D.publish_dimensions(spark, staging.publish_logs(spark, _raw(spark, input_dir).logs, layout, strict=False), layout)
+    return D.dimension_rows(spark)
+
+
 def _refresh(spark: SparkSession, input_dir: str, job: str) -> W.BuiltWarehouse:
     return W.refresh_warehouse(spark, _raw(spark, input_dir), _layout(spark, input_dir, job), strict_logs=False)
 
@@ -255,6 +262,11 @@ def hourly_purchase_pattern(spark: SparkSession, input_dir: str) -> DataFrame:
     return P.hourly_purchase_pattern(_staged_purchases(spark, input_dir))
 
 
+def cancellation_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each cancelled line with the customer's latest earlier sale of the same product."""
+    return P.cancellation_matches(_staged_purchases(spark, input_dir))
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -373,6 +385,11 @@ def review_word_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return A.review_word_counts(_raw(spark, input_dir).reviews)
 
 
+def review_aspect_sentiment(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reviews that mention each aspect of a movie, and how many of those are positive."""
+    return A.review_aspect_sentiment(_raw(spark, input_dir).reviews)
+
+
 # ---------------------------------------------------------------- estimates
 
 

@@ -14,7 +14,7 @@ from reviewmart.operators import baskets as B
 from reviewmart.operators.graph import connected_components
 from reviewmart.operators.keys import number_rows
 from reviewmart.operators.minhash import near_duplicate_pairs
-from reviewmart.operators.ordered import lag_within, running_max_before
+from reviewmart.operators.ordered import lag_within, latest_match, running_max_before
 from reviewmart.operators.sketches import approx_top_words
 from reviewmart.operators.versioned import VersionedTable, sum_by_key
 
@@ -228,3 +228,24 @@ def test_versioned_table_replays_and_resumes(spark, scratch):
     assert table.current_version() == 1
     assert table.merge("b3", b3, combine)
     assert {r.k for r in table.read().collect()} == {1, None, 2, 3, 9}
+
+
+def test_latest_match_equals_a_plain_search(spark):
+    rng = random.Random(13)
+
+    def key():
+        return None if rng.random() < 0.03 else 1 if rng.random() < 0.6 else rng.randint(2, 9)
+
+    # One key holds most rows and few matches, so a match has to pass several partitions.
+    left = [(key(), None if rng.random() < 0.03 else rng.randrange(1000), i) for i in range(1500)]
+    right = [(key(), rng.randrange(0, 1000, 90), f"s{rng.randrange(99)}", 0) for _ in range(60)]
+    asked = spark.createDataFrame(left, "k int, t int, name int")
+    known = spark.createDataFrame(right * 2, "k int, t int, sale string, name int")
+    with many_partitions(spark):
+        got = latest_match(asked, known, ["k"], "t", {"sale": "sale", "t": "sold"}).collect()
+    expected = []
+    for k, t, i in left:
+        fits = [(s[1], s[2]) for s in right if None not in (k, t) and s[0] == k and s[1] <= t]
+        expected.append((k, t, i, max(fits)[1], max(fits)[0]) if fits else (k, t, i, None, None))
+    assert Counter(map(tuple, got)) == Counter(expected)
+    assert latest_match(asked, known.limit(0), ["k"], "t", {"sale": "sale"}).filter("sale IS NULL").count() == len(left)
