@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import business, dates
+from ..functions.tokens import keyed_token
 from ..operators.joins import left_join_salted, lookup_keys
 from ..operators.keys import number_rows
 from ..sources import files
@@ -130,6 +131,17 @@ def review_log_detail(logs: DataFrame, reviews: DataFrame, spend: DataFrame, dim
     )
 
 
+def shared_copy(logs: DataFrame, reviews: DataFrame, secret: str) -> DataFrame:
+    """Each log with each of its reviews (or one row without), with tokens for ids, customers, addresses and phones.
+
+    Analysts can count and join by the tokens, also across copies made with the same secret.
+    """
+    detailed = left_join_salted(logs, reviews.filter(F.col("id_review").isNotNull()), "log_id", "id_review", ["cid", "positive_review"])
+    private = {"log_token": "log_id", "reviewer_token": "cid", "ip_token": "ip", "phone_token": "phone_number"}
+    tokens = [keyed_token(F.col(c), secret, c).alias(name) for name, c in private.items()]
+    return detailed.select("log_date", "location", "device", "os", "positive_review", *tokens)
+
+
 def publish_fact(
     spark: SparkSession,
     logs: DataFrame,

@@ -23,7 +23,7 @@ from .plans import layout as L
 from .plans import mining as M
 from .plans import models as ML
 from .plans import warehouse as W
-from .session import job_root
+from .session import job_root, stored_secret
 
 
 def _layout(spark: SparkSession, input_dir: str, job: str) -> L.WarehouseLayout:
@@ -184,6 +184,14 @@ def review_log_detail(spark: SparkSession, input_dir: str) -> DataFrame:
     return facts.review_log_detail(logs, reviews, spend, _lazy_dimensions(logs))
 
 
+def review_log_shared_copy(spark: SparkSession, input_dir: str, secret: str | None = None) -> DataFrame:
+    """The joined logs and reviews with tokens in place of private values, for analysts.
+
+    Without a ``secret`` the one stored in the shared folder is used, so later copies join to earlier ones.
+    """
+    return facts.shared_copy(_staged_logs(spark, input_dir), _staged_reviews(spark, input_dir), secret or stored_secret(spark))
+
+
 # ---------------------------------------------------------------- shared inputs
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def stored_secret(spark: SparkSession) -> str:
+    """The secret kept in the shared folder for tokens; the first call draws it at random."""
+    path = f"{shared_dir(spark)}/reviewmart/token_secret"
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath):
+        spark.createDataFrame([(secrets.token_hex(32),)], "secret string").write.mode("overwrite").text(path)
+    return spark.read.text(path).first()[0]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write below :func:`shared_dir`."""
     sc = spark.sparkContext
