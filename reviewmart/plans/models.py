@@ -145,32 +145,37 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 # ---------------------------------------------------------------- recommendations
 
 
-def product_recommendations(purchases: DataFrame, k: int = 10, rank: int = 16, seed: int = 11) -> DataFrame:
-    """Top ``k`` products each customer has not bought, from implicit-feedback ALS.
-
-    Customers and products get dense integer ids; the strength of a
-    (customer, product) pair is log(1 + units bought). To leave ``k`` unbought
-    products after removing bought ones, customers are grouped by how many
-    products they bought and each group asks for k plus that many (rounded
-    up to a power of two) recommendations, so the exclusion is exact.
-    """
+def product_recommendations(purchases: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` products each customer has not bought; a pair's strength is log(1 + units bought)."""
     lines = purchases.filter(
         ~is_cancellation()
         & F.col("customer_id").isNotNull()
         & F.col("stock_code").isNotNull()
         & (F.col("quantity") > 0)
     )
-    pairs = lines.groupBy("customer_id", "stock_code").agg(F.sum("quantity").alias("units"))
-    pairs = checkpoint(pairs)
+    units = F.log1p(F.sum("quantity").cast("double"))
+    return recommend_new_products(lines.groupBy("customer_id", "stock_code").agg(units.alias("strength")), k)
+
+
+def recommend_new_products(
+    strengths: DataFrame, k: int, customers: DataFrame | None = None, rank: int = 16, seed: int = 11
+) -> DataFrame:
+    """(customer_id, rank, stock_code, score): ``k`` products new to each customer, from implicit-feedback ALS.
+
+    ``strengths`` has one row for each (customer_id, stock_code) pair of the
+    past; ``customers`` limits who gets recommendations. Customers and products
+    get dense integer ids. To leave ``k`` products after removing known ones,
+    customers are grouped by how many they know and each group asks for k plus
+    that many (rounded up to a power of two), so the exclusion is exact.
+    """
+    pairs = checkpoint(strengths)
+    if pairs.isEmpty():
+        return pairs.sparkSession.createDataFrame([], "customer_id bigint, rank int, stock_code string, score double")
     items, n_items = number_rows(pairs.select("stock_code").distinct(), [F.col("stock_code")], "item")
     users, _ = number_rows(pairs.select("customer_id").distinct(), [F.col("customer_id")], "user")
     items = checkpoint(items.withColumn("item", F.col("item").cast("int")))
     users = checkpoint(users.withColumn("user", F.col("user").cast("int")))
-    ratings = (
-        pairs.join(items, "stock_code")
-        .join(users, "customer_id")
-        .select("user", "item", F.log1p(F.col("units").cast("double")).alias("strength"))
-    )
+    ratings = pairs.join(items, "stock_code").join(users, "customer_id").select("user", "item", "strength")
     als = ALS(
         userCol="user",
         itemCol="item",
@@ -184,23 +189,24 @@ def product_recommendations(purchases: DataFrame, k: int = 10, rank: int = 16, s
         coldStartStrategy="drop",
     )
     model = als.fit(ratings)
-    bought = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("bought"))
-    need = F.least(F.lit(n_items), F.pow(F.lit(2), F.ceil(F.log2(F.col("bought") + F.lit(k)))).cast("int"))
-    buckets = checkpoint(bought.withColumn("want", need))
-    wants = [r["want"] for r in buckets.select("want").distinct().collect()]
+    known = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("known"))
+    if customers is not None:
+        known = known.join(users.join(customers, "customer_id", "left_semi"), "user", "left_semi")
+    need = F.least(F.lit(n_items), F.pow(F.lit(2), F.ceil(F.log2(F.col("known") + F.lit(k)))).cast("int"))
+    buckets = checkpoint(known.withColumn("want", need))
     recs = None
-    for want in sorted(wants):
+    for want in sorted(r["want"] for r in buckets.select("want").distinct().collect()):
         subset = buckets.filter(F.col("want") == want).select("user")
         part = model.recommendForUserSubset(subset, int(want))
         recs = part if recs is None else recs.unionByName(part)
     if recs is None:
-        return purchases.sparkSession.createDataFrame([], "customer_id bigint, rank int, stock_code string, score double")
+        return pairs.sparkSession.createDataFrame([], "customer_id bigint, rank int, stock_code string, score double")
     flat = recs.select("user", F.explode("recommendations").alias("r")).select(
         "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")
     )
-    unbought = flat.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
+    new = flat.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
-    top = unbought.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    top = new.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return (
         top.join(users, "user")
         .join(items, "item")

@@ -22,7 +22,9 @@ from .plans import refresh as R
 from .plans import layout as L
 from .plans import mining as M
 from .plans import models as ML
+from .plans import predictions as PR
 from .plans import warehouse as W
+from .sources import files
 from .session import job_root, stored_secret
 
 
@@ -472,6 +474,16 @@ def product_recommendations(spark: SparkSession, input_dir: str) -> DataFrame:
     return ML.product_recommendations(_staged_purchases(spark, input_dir))
 
 
+def product_recommendations_holdout(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ten new products per club customer, with hits in the held-out last order."""
+    return PR.product_recommendations_holdout(files.read_table(spark, input_dir, "club_order"))
+
+
+def customer_return_prediction(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Probability that each customer buys again within ninety days, and whether they did."""
+    return PR.customer_return_prediction(_staged_purchases(spark, input_dir))
+
+
 def review_topics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Topic mixture of each review from LDA."""
     return ML.review_topics(_raw(spark, input_dir).reviews)
