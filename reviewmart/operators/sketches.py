@@ -1,51 +1,23 @@
-"""Frequent words with bounded memory per task, by Misra-Gries summaries.
-
-Each task keeps at most ``counters`` counters; summing the per-task counters
-underestimates every item by at most N / (counters + 1) in total.
-"""
+"""Frequent items, counted in bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from .ranking import top_rows
-
-def _misra_gries_partition(counters: int):
-    def reduce(counts: pd.Series) -> pd.Series:
-        if len(counts) <= counters:
-            return counts
-        threshold = counts.nlargest(counters + 1).iloc[-1]
-        counts = counts - threshold
-        return counts[counts > 0]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            words = pdf["words"].explode().dropna()
-            if words.empty:
-                continue
-            batch = words.value_counts()
-            summary = reduce(summary.add(batch, fill_value=0).astype("int64"))
-        if not summary.empty:
-            yield pd.DataFrame({"word": summary.index.astype(str), "count": summary.to_numpy(dtype="int64")})
 
-    return run
+# Items tracked at once; estimates are off by at most 3.5 / 2^14 of all occurrences.
+TRACKED = 10_000
 
 
-def approx_top_words(words: Column, df: DataFrame, top: int = 50, counters: int = 4000) -> DataFrame:
-    """(rank, word, occurrences) for the ``top`` most frequent words, estimated with Misra-Gries.
+def approx_top_words(words: Column, df: DataFrame, top: int = 50, counters: int = TRACKED) -> DataFrame:
+    """(rank, word, occurrences) for the ``top`` most frequent words of ``words``, an array<string> column of ``df``.
 
-    ``words`` is an array<string> column of ``df``. Estimates never exceed the
-    true count and fall short of it by at most N / (counters + 1).
+    Spark's sketch of frequent items keeps at most ``counters`` of them in each
+    task and merges the tasks' sketches; with fewer distinct words it is exact.
     """
-    arrays = df.select(words.alias("words"))
-    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-    partial = arrays.mapInPandas(_misra_gries_partition(counters), schema)
-    merged = partial.groupBy("word").agg(F.sum("count").cast("bigint").alias("occurrences"))
-    order = [F.col("occurrences").desc(), F.col("word").asc()]
-    return top_rows(merged, order, top).select("rank", "word", "occurrences")
+    sketch = F.call_function("approx_top_k", F.col("word"), F.lit(top), F.lit(max(counters, top)))
+    found = df.select(F.explode(words).alias("word")).agg(sketch.alias("top"))
+    order = F.array_sort("top", lambda a, b: F.when(a["count"] != b["count"], F.when(a["count"] > b["count"], -1).otherwise(1)).when(a["item"] < b["item"], -1).otherwise(F.when(a["item"] > b["item"], 1).otherwise(0)))
+    return found.select(F.posexplode(order).alias("place", "found")).select(
+        (F.col("place") + 1).alias("rank"), F.col("found.item").alias("word"), F.col("found.count").alias("occurrences")
+    )

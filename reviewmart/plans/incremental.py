@@ -73,44 +73,43 @@ def stage_new_log_files(
 
 
 PURCHASE_DAY_SCHEMA = T.StructType([*schemas.STG_PURCHASE.fields, T.StructField("invoice_day", T.DateType())])
+_CHECKED_LINES = T.StructType(
+    [
+        *schemas.RAW_PURCHASE.fields,
+        T.StructField("invoice_time", T.TimestampNTZType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("invoice_day", T.DateType()),
+    ]
+)
 
 
-def load_purchase_days(raw_lines: DataFrame, table_dir: str, quarantine_dir: str) -> None:
+def load_purchase_days(raw_lines: DataFrame, table_dir: str) -> None:
     """Validate raw purchase lines and replace the invoice-day partitions they fall in.
 
-    Valid lines land in ``invoice_day=<date>`` partitions (NULL dates in the
-    default partition); rejected lines replace the same days' quarantine.
-    Partitions of days not in the load are untouched.
+    Valid and rejected lines of a day lie in one ``invoice_day=<date>``
+    partition (lines without a valid date in the default one), so a reloaded day
+    loses its earlier rows even where none of the new ones is valid. Days not in
+    the load are untouched.
     """
-    typed = staging.typed_purchases(raw_lines).withColumn("invoice_day", F.to_date("invoice_time"))
-    valid = typed.filter(F.col("reason").isNull()).select(
-        "invoice_number",
-        "stock_code",
-        "detail",
-        "quantity",
-        F.col("invoice_time").alias("invoice_date"),
-        "unit_price",
-        "customer_id",
-        "country",
-        "invoice_day",
-    )
-    rejected = typed.filter(F.col("reason").isNotNull()).select(
-        *[f.name for f in schemas.RAW_PURCHASE.fields], "reason", "invoice_day"
+    checked = staging.typed_purchases(raw_lines).withColumn("invoice_day", F.to_date("invoice_time"))
+    (
+        checked.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("invoice_day")
+        .parquet(table_dir)
     )
-    for df, path in ((valid, table_dir), (rejected, quarantine_dir)):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("invoice_day")
-            .parquet(path)
-        )
 
 
 def read_purchase_days(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The day-partitioned purchase table."""
-    return spark.read.schema(PURCHASE_DAY_SCHEMA).parquet(table_dir).select(
-        [f.name for f in PURCHASE_DAY_SCHEMA.fields]
-    )
+    """The valid lines of the day-partitioned purchase table."""
+    checked = spark.read.schema(_CHECKED_LINES).parquet(table_dir)
+    valid = checked.filter(F.col("reason").isNull()).withColumn("invoice_date", F.col("invoice_time"))
+    return valid.select([f.name for f in PURCHASE_DAY_SCHEMA.fields])
+
+
+def read_rejected_days(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rejected lines of the day-partitioned purchase table, each with the first rule it breaks."""
+    return staging.rejected_purchases(spark.read.schema(_CHECKED_LINES).parquet(table_dir))
 
 
 def spend_table(spark: SparkSession, root: str) -> VersionedTable:

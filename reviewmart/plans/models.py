@@ -7,7 +7,7 @@ coefficients) ever reach the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, HashingTF, StopWordsRemover, VectorAssembler
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.business import is_cancellation, line_amount
 from ..functions.text import positive_flag, words
 from ..operators.keys import number_rows
+from ..operators.topics import topic_mixtures
 from ..session import checkpoint
 
 # ---------------------------------------------------------------- sentiment
@@ -33,7 +34,8 @@ def review_sentiment_classifier(raw_reviews: DataFrame, holdout_modulus: int = 5
     """Train on reviews whose id is not a multiple of ``holdout_modulus``; score the held-out ones.
 
     Labels are the staging positive flag; the model sees the text only, as
-    binary word presence (hashed) fed to a logistic regression.
+    binary word presence (hashed) fed to a logistic regression. With nothing to
+    learn from every score is 0.5.
     """
     labeled = raw_reviews.select(
         F.col("cid").cast("bigint").alias("cid"),
@@ -50,9 +52,10 @@ def review_sentiment_classifier(raw_reviews: DataFrame, holdout_modulus: int = 5
             LogisticRegression(featuresCol="tf", labelCol="label_d", maxIter=200, regParam=1e-4, elasticNetParam=0.0),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    score = vector_to_array(F.col("probability")).getItem(1)
+    if train.isEmpty():
+        scored, score = test, F.lit(0.5)
+    else:
+        scored, score = pipeline.fit(train).transform(test), vector_to_array(F.col("probability")).getItem(1)
     return scored.select(
         "cid",
         "id_review",
@@ -217,21 +220,30 @@ def recommend_new_products(
 # ---------------------------------------------------------------- topics
 
 
-def review_topics(raw_reviews: DataFrame, k: int = 8, vocabulary: int = 5000, seed: int = 5) -> DataFrame:
+TOPIC_TERMS_SCHEMA = "topic int, terms array<string>, weights array<double>"
+
+
+def _topic_model(docs: DataFrame, k: int, seed: int) -> PipelineModel | None:
+    """Stop-word remover, word counts and LDA fitted to ``docs`` (words); every word counts, however rare."""
+    remover = StopWordsRemover(inputCol="words", outputCol="terms")
+    distinct = remover.transform(docs).select(F.explode("terms")).distinct().count()
+    if not distinct:
+        return None
+    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=distinct, minDF=1.0)
+    lda = LDA(k=k, maxIter=20, optimizer="online", seed=seed, featuresCol="counts", topicDistributionCol="mix")
+    return Pipeline(stages=[remover, counter, lda]).fit(docs)
+
+
+def review_topics(raw_reviews: DataFrame, k: int = 8, seed: int = 5) -> DataFrame:
     """Each review's mixture over ``k`` topics learned by LDA on its words (stop words removed)."""
     docs = raw_reviews.select(
         F.col("cid").cast("bigint").alias("cid"),
         F.col("id_review").cast("bigint").alias("id_review"),
         review_features(F.col("review_str")).alias("words"),
     )
-    pipeline = Pipeline(
-        stages=[
-            StopWordsRemover(inputCol="words", outputCol="terms"),
-            CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary, minDF=2.0),
-            LDA(k=k, maxIter=20, optimizer="online", seed=seed, featuresCol="counts", topicDistributionCol="mix"),
-        ]
-    )
-    model = pipeline.fit(docs)
+    model = _topic_model(docs, k, seed)
+    if model is None:
+        return docs.select("cid", "id_review", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("array<double>").alias("topic_weights"))
     # A review with no vocabulary term left has no mixture: topic and weights are NULL.
     has_terms = F.aggregate(vector_to_array("counts"), F.lit(0.0), lambda acc, x: acc + x) > 0
     mixed = model.transform(docs).withColumn("topic_weights", F.when(has_terms, vector_to_array("mix")))
@@ -239,24 +251,24 @@ def review_topics(raw_reviews: DataFrame, k: int = 8, vocabulary: int = 5000, se
     return mixed.select("cid", "id_review", top_topic.cast("int").alias("topic"), "topic_weights")
 
 
-def review_topic_terms(raw_reviews: DataFrame, k: int = 8, terms: int = 10, vocabulary: int = 5000, seed: int = 5) -> DataFrame:
-    """The leading words of each topic found the same way as :func:`review_topics`.
+def review_topic_terms(raw_reviews: DataFrame, k: int = 8, terms: int = 10, seed: int = 5) -> DataFrame:
+    """The leading words of each topic of :func:`review_topics`."""
+    model = _topic_model(raw_reviews.select(review_features(F.col("review_str")).alias("words")), k, seed)
+    if model is None:
+        return raw_reviews.sparkSession.createDataFrame([], TOPIC_TERMS_SCHEMA)
+    _, counter, lda = model.stages
+    # Only k * terms words are looked up.
+    described = [(r.topic, [counter.vocabulary[i] for i in r.termIndices], list(r.termWeights)) for r in lda.describeTopics(terms).collect()]
+    return raw_reviews.sparkSession.createDataFrame(described, TOPIC_TERMS_SCHEMA)
+
 
-    The vocabulary (at most ``vocabulary`` words, bounded by the parameter)
-    is the only model part mapped back to words.
+def review_topics_stable(critiques: DataFrame, k: int = 8) -> DataFrame:
+    """Each critique's mixture of ``k`` topics, the same on every run but for the topics' numbering.
+
+    Words in more than 40% of the critiques are left out; critiques without other words have a NULL mixture.
     """
-    docs = raw_reviews.select(review_features(F.col("review_str")).alias("words"))
-    remover = StopWordsRemover(inputCol="words", outputCol="terms")
-    cleaned = remover.transform(docs)
-    cv = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary, minDF=2.0).fit(cleaned)
-    lda = LDA(k=k, maxIter=20, optimizer="online", seed=seed, featuresCol="counts").fit(cv.transform(cleaned))
-    lookup = F.array(*[F.lit(v) for v in cv.vocabulary])
-    described = lda.describeTopics(terms)
-    return described.select(
-        F.col("topic").cast("int").alias("topic"),
-        F.transform("termIndices", lambda i: F.element_at(lookup, i + 1)).alias("terms"),
-        F.col("termWeights").alias("weights"),
-    )
+    texts = critiques.select(F.col("id_critique").cast("bigint").alias("id_critique"), words("critique_str").alias("words"))
+    return topic_mixtures(texts, "words", "mixture", k)
 
 
 # ---------------------------------------------------------------- forecasts

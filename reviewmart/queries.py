@@ -489,6 +489,11 @@ def review_topics(spark: SparkSession, input_dir: str) -> DataFrame:
     return ML.review_topics(_raw(spark, input_dir).reviews)
 
 
+def review_topics_stable(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Topic mixture of each critique, the same on every run."""
+    return ML.review_topics_stable(files.read_table(spark, input_dir, "movie_critique"))
+
+
 def monthly_revenue_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Next months' net revenue per country from a linear trend."""
     return ML.monthly_revenue_forecast(_staged_purchases(spark, input_dir))
