@@ -21,7 +21,6 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,23 +56,35 @@ class Runs:
         return len(offsets), [lowered[first[0] : last[1]] for pairs in windows for first, last in pairs]
 
 
-def histogram(docs: DataFrame, longest_run: int, buckets: int) -> np.ndarray:
-    """How many runs of all texts fall into each bucket."""
+def cut_runs(docs: DataFrame, longest_run: int, buckets: int) -> DataFrame:
+    """``docs`` with n_words and the buckets of all runs, as unsigned 32-bit integers, in place of its text."""
+    others = [c for c in docs.columns if c != "text"]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, found = Runs(longest_run, buckets), np.zeros(buckets, dtype=np.int64)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = Runs(longest_run, buckets)
         for batch in batches:
-            seen = Counter()
-            for text in batch.column(0).to_pylist():
-                seen.update(runs(text)[1])
-            np.add.at(found, [runs.bucket[run] for run in seen], list(seen.values()))
             if len(runs.bucket) > REMEMBERED_WORDS:
                 runs.bucket.clear()
+            found = [(n, np.array([runs.bucket[run] for run in some], "<u4").tobytes()) for n, some in map(runs, batch.column(len(others)).to_pylist())]
+            columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*others, "n_words", "runs"])
+
+    kept = docs.select(*others, "text")
+    return kept.mapInArrow(cut, kept.select(*others).schema.add("n_words", "long").add("runs", "binary"))
+
+
+def histogram(cut: DataFrame, buckets: int) -> np.ndarray:
+    """How many of all ``runs`` fall into each bucket."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(buckets, dtype=np.int64)
+        for batch in batches:
+            found += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=buckets)
         filled = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(found[filled])], names=["bucket", "n"])
 
     # At most ``buckets`` rows come back.
-    sums = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    sums = cut.select("runs").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(buckets, dtype=np.int64)
     total[sums["bucket"].to_numpy(dtype=np.int64)] = sums["n"]
     return total
@@ -86,22 +97,17 @@ def bucket_gains(source: np.ndarray, target: np.ndarray) -> list[int]:
     return [math.floor(_SCALE * math.log((t + 1) * everywhere / ((s + 1) * wanted))) for s, t in pairs]
 
 
-def weigh(docs: DataFrame, gains: list[int], longest_run: int) -> DataFrame:
-    """(doc_id, n_words, n_features, weight) of ``docs`` (doc_id, text)."""
-    held = docs.sparkSession.sparkContext.broadcast(gains)
+def weigh(cut: DataFrame, gains: list[int]) -> DataFrame:
+    """(doc_id, n_words, n_features, weight) of cut documents: the number of runs and the sum of their gains."""
+    held = cut.sparkSession.sparkContext.broadcast(np.array(gains))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = Runs(longest_run, len(held.value))
-        gain = Remembered(lambda run: held.value[runs.bucket[run]])
         for batch in batches:
-            if len(gain) > REMEMBERED_WORDS:
-                gain.clear()
-                runs.bucket.clear()
-            found = [(n, len(cut), sum(map(gain.__getitem__, cut))) for n, cut in map(runs, batch.column(1).to_pylist())]
-            columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_words", "n_features", "weight"])
+            found = [np.frombuffer(runs, "<u4") for runs in batch.column(2).to_pylist()]
+            columns = [pa.array([len(f) for f in found], pa.int64()), pa.array([int(held.value[f].sum()) for f in found], pa.int64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["doc_id", "n_words", "n_features", "weight"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_words long, n_features long, weight long")
+    return cut.select("doc_id", "n_words", "runs").mapInArrow(run, "doc_id long, n_words long, n_features long, weight long")
 
 
 def gumbel_noise(seed: int, doc_id: Column) -> Column:
@@ -125,8 +131,10 @@ def resample(
     Returns every document: doc_id, n_words, n_features, weight, score and
     rank, which numbers the drawn ones from 1 and is NULL for all others.
     """
-    gains = bucket_gains(histogram(docs, longest_run, buckets), histogram(target, longest_run, buckets))
-    scored = weigh(docs, gains, longest_run).withColumn("score", F.col("weight") + gumbel_noise(seed, F.col("doc_id")))
+    # Splitting texts takes most of the time, so it happens once, between the two passes over the runs.
+    cut = checkpoint(cut_runs(docs.select(F.col("doc_id").cast("long"), "text"), longest_run, buckets))
+    gains = bucket_gains(histogram(cut, buckets), histogram(cut_runs(target.select("text"), longest_run, buckets), buckets))
+    scored = weigh(cut, gains).withColumn("score", F.col("weight") + gumbel_noise(seed, F.col("doc_id")))
     scored = checkpoint(scored)
     eligible = scored.filter(F.col("n_words") >= least_words)
     order = [F.col("score").desc(), F.col("doc_id").asc_nulls_last()]
