@@ -36,3 +36,7 @@ DIM_DATE = "dw.dim_date"
 DIM_DEVICES = "dw.dim_devices"
 DIM_OS = "dw.dim_os"
 FACT = "dw.fact_movie_analytics"
+DIM_PRODUCT = "dw.dim_product"
+DIM_CUSTOMER = "dw.dim_customer"
+DIM_COUNTRY = "dw.dim_country"
+FACT_SALES = "dw.fact_sales"

@@ -23,6 +23,8 @@ from .plans import layout as L
 from .plans import mining as M
 from .plans import models as ML
 from .plans import predictions as PR
+from .plans import sales as SA
+from .plans import search as SE
 from .plans import warehouse as W
 from .sources import files
 from .session import job_root, stored_secret
@@ -277,6 +279,11 @@ def cancellation_matches(spark: SparkSession, input_dir: str) -> DataFrame:
     return P.cancellation_matches(_staged_purchases(spark, input_dir))
 
 
+def sales_star_build(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Build the sales star; return its fact rows with the attributes they point to."""
+    return SA.build_sales_star(spark, _staged_purchases(spark, input_dir), _layout(spark, input_dir, "sales_star_build"))
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -400,6 +407,11 @@ def review_aspect_sentiment(spark: SparkSession, input_dir: str) -> DataFrame:
     return A.review_aspect_sentiment(_raw(spark, input_dir).reviews)
 
 
+def critique_search(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten critiques that fit each search best."""
+    return SE.critique_search(files.read_table(spark, input_dir, "movie_critique"))
+
+
 # ---------------------------------------------------------------- estimates
 
 

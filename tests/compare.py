@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("user_purchase", "movie_review", "log_reviews")
+RAW_TABLES = ("user_purchase", "movie_review", "log_reviews", "movie_critique")
 
 
 def normalize(value):
