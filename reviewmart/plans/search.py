@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import words
@@ -18,6 +18,11 @@ SEARCHES = ("orchestra and choir", "robot on a spaceship", "castle siege")
 _SATURATION, _LENGTH = 1.2, 0.75
 
 
+def _times(term: str) -> Column:
+    """How often ``words`` has the term."""
+    return F.size(F.filter("words", lambda word: word == term))
+
+
 def critique_search(critiques: DataFrame, searches: Sequence[str] = SEARCHES, k: int = 10) -> DataFrame:
     """(search, rank, id_critique, score): the ``k`` critiques that fit each search best, by BM25.
 
@@ -28,7 +33,7 @@ def critique_search(critiques: DataFrame, searches: Sequence[str] = SEARCHES, k:
     asked = {search: sorted(set(re.findall("[a-z0-9]+", search.lower()))) for search in searches}
     terms = sorted(set().union(*asked.values()))
     texts = critiques.distinct().select(F.col("id_critique").cast("bigint").alias("id_critique"), words("critique_str").alias("words"))
-    found = [F.size(F.filter("words", lambda w, t=t: w == t)).alias(f"f{i}") for i, t in enumerate(terms)]
+    found = [_times(term).alias(f"f{i}") for i, term in enumerate(terms)]
     counted = checkpoint(texts.filter(F.size("words") > 0).select("id_critique", F.size("words").alias("length"), *found))
     holding = [F.count(F.when(F.col(f"f{i}") > 0, 1)).alias(f"n{i}") for i in range(len(terms))]
     totals = counted.agg(F.count(F.lit(1)).alias("n"), F.avg("length").alias("length"), *holding).first()
