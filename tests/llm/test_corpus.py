@@ -301,3 +301,14 @@ def test_remembered_results_are_computed_once():
     known = Remembered(lambda x: calls.append(x) or x * 2)
     assert [known[2], known[2], known[3]] == [4, 4, 6]
     assert calls == [2, 3]
+
+
+def test_short_words_are_learned_whole_and_long_ones_to_their_end(spark):
+    rng = random.Random(21)
+    # "zog" and "flimmerwortgruppe" are made up for the test, as insults; the others differ from them at the end.
+    said = [("zog", "flimmerwortgruppen"), ("zogal", "flimmerwortgarten")]
+    rows = [(f"{prose(rng, 30)} The {said[i % 3 > 0][i % 2]} again.", int(i % 3 == 0)) for i in range(300)]
+    model = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
+    weights = model.weights()
+    assert weights["zog"] > 0 == weights["zogal"]
+    assert weights["flimmerwortgruppen"] > 0
