@@ -40,3 +40,5 @@ DIM_PRODUCT = "dw.dim_product"
 DIM_CUSTOMER = "dw.dim_customer"
 DIM_COUNTRY = "dw.dim_country"
 FACT_SALES = "dw.fact_sales"
+REVIEWER_DAYS = "dw.reviewer_days"
+DIM_REVIEWER_HISTORY = "dw.dim_reviewer_history"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import activity as A
 from .plans import approx as X
+from .plans import customers as CU
 from .plans import dimensions as D
 from .plans import facts, staging
 from .plans import purchases as P
@@ -196,6 +197,14 @@ def review_log_shared_copy(spark: SparkSession, input_dir: str, secret: str | No
     return facts.shared_copy(_staged_logs(spark, input_dir), _staged_reviews(spark, input_dir), secret or stored_secret(spark))
 
 
+def customer_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One profile per customer: shop, club, reviews, critiques and usual location."""
+    orders, critiques = (files.read_table(spark, input_dir, name) for name in ("club_order", "movie_critique"))
+    return CU.customer_profile(
+        _staged_purchases(spark, input_dir), orders, _staged_reviews(spark, input_dir), critiques, _staged_logs(spark, input_dir)
+    )
+
+
 # ---------------------------------------------------------------- shared inputs
 
 
