@@ -1,9 +1,9 @@
 """Review and log activity analytics.
 
 Most reports count logged reviews per some log attribute. Reviews are first
-reduced to one row per review id (number of reviews, number of positives),
-so the log-review join is one-to-one and counts come out as sums, with no
-fan-out of repeated ids through the shuffle.
+reduced to one row per review id (number of reviews, number of positives) and
+logs to one row per id and attributes, so counts come out as sums of products,
+with no fan-out of repeated ids through the shuffle. Each log is parsed once.
 """
 
 from __future__ import annotations
@@ -29,9 +29,16 @@ def reviews_per_id(reviews: DataFrame) -> DataFrame:
     )
 
 
-def logs_with_review_counts(logs: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Staged logs with r_count / r_positive of their id (NULL when no review)."""
-    return left_join_nonnull_key(logs, reviews_per_id(reviews), "log_id", "id_review", ["r_count", "r_positive"])
+def logged_reviews(logs: DataFrame, reviews: DataFrame, *attributes: str | Column, how: str = "inner") -> DataFrame:
+    """The logs' ``attributes`` with counts: logs, their reviews and the positive ones (NULL without a review).
+
+    Logs are counted per id and attributes before they meet their reviews, so
+    an id, or its absence, that many logs share is a few rows in the join.
+    With ``how="left"`` logs without a review stay.
+    """
+    counted = logs.groupBy("log_id", *attributes).agg(F.count(F.lit(1)).alias("logs"))
+    joined = counted.join(reviews_per_id(reviews), F.col("log_id") == F.col("id_review"), how)
+    return joined.withColumn("r_count", F.col("logs") * F.col("r_count")).withColumn("r_positive", F.col("logs") * F.col("r_positive"))
 
 
 def _review_sums() -> list[Column]:
@@ -43,10 +50,8 @@ def _review_sums() -> list[Column]:
 
 def daily_reviews_by_region(logs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per log date and region: logs, joined reviews and positive reviews."""
-    counted = logs_with_review_counts(logs, reviews)
-    return counted.groupBy("log_date", region_bucket(F.col("location")).alias("region")).agg(
-        F.count(F.lit(1)).alias("logs"), *_review_sums()
-    )
+    counted = logged_reviews(logs, reviews, "log_date", region_bucket(F.col("location")).alias("region"), how="left")
+    return counted.groupBy("log_date", "region").agg(F.sum("logs").alias("logs"), *_review_sums())
 
 
 def _positive_rate(df: DataFrame) -> DataFrame:
@@ -55,21 +60,17 @@ def _positive_rate(df: DataFrame) -> DataFrame:
 
 def positive_rate_by_location(logs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Share of positive reviews among logged reviews per location as written in the logs."""
-    counted = logs_with_review_counts(logs, reviews).filter(F.col("r_count").isNotNull())
-    return _positive_rate(counted.groupBy("location").agg(*_review_sums()))
+    return _positive_rate(logged_reviews(logs, reviews, "location").groupBy("location").agg(*_review_sums()))
 
 
 def positive_rate_by_device_os(logs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Share of positive reviews per (device, os) of the logs."""
-    counted = logs_with_review_counts(logs, reviews).filter(F.col("r_count").isNotNull())
-    return _positive_rate(counted.groupBy("device", "os").agg(*_review_sums()))
+    return _positive_rate(logged_reviews(logs, reviews, "device", "os").groupBy("device", "os").agg(*_review_sums()))
 
 
 def top_locations_by_reviews(logs: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` locations with the most logged reviews, ties by location."""
-    counted = logs_with_review_counts(logs, reviews).filter(
-        F.col("r_count").isNotNull() & F.col("location").isNotNull()
-    )
+    counted = logged_reviews(logs.filter(F.col("location").isNotNull()), reviews, "location")
     per_location = counted.groupBy("location").agg(*_review_sums())
     top = top_rows(per_location, [F.col("reviews").desc(), F.col("location").asc()], k)
     return top.select("rank", "location", "reviews", "positive")
@@ -80,9 +81,7 @@ def review_running_totals(logs: DataFrame, reviews: DataFrame) -> DataFrame:
 
     The window runs over one location's dates, bounded by the calendar span.
     """
-    counted = logs_with_review_counts(logs, reviews).filter(
-        F.col("r_count").isNotNull() & F.col("log_date").isNotNull()
-    )
+    counted = logged_reviews(logs.filter(F.col("log_date").isNotNull()), reviews, "location", "log_date")
     daily = counted.groupBy("location", "log_date").agg(F.sum("r_count").cast("bigint").alias("reviews"))
     w = Window.partitionBy("location").orderBy("log_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("cumulative_reviews", F.sum("reviews").over(w).cast("bigint"))
@@ -137,12 +136,15 @@ def reviewer_activity(reviews: DataFrame, logs: DataFrame) -> DataFrame:
         .agg(F.min("log_date").alias("__first"), F.max("log_date").alias("__last"))
         .withColumn("__logged", F.lit(1))
     )
-    mine = reviews.filter(F.col("cid").isNotNull())
-    joined = left_join_nonnull_key(mine, per_log_id, "id_review", "log_id", ["__first", "__last", "__logged"])
+    # Counted per reviewer and id first, so an id that many reviews share is a row per reviewer in the join.
+    mine = reviews.filter(F.col("cid").isNotNull()).groupBy("cid", "id_review").agg(
+        F.count(F.lit(1)).alias("__n"), F.count(F.when(F.col("positive_review") == 1, 1)).alias("__positive")
+    )
+    joined = mine.join(per_log_id, F.col("id_review") == F.col("log_id"), "left")
     return joined.groupBy("cid").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count(F.when(F.col("positive_review") == 1, 1)).alias("positive"),
-        F.count("__logged").alias("logged"),
+        F.sum("__n").alias("reviews"),
+        F.sum("__positive").alias("positive"),
+        F.coalesce(F.sum(F.col("__n") * F.col("__logged")), F.lit(0)).alias("logged"),
         F.min("__first").alias("first_log_date"),
         F.max("__last").alias("last_log_date"),
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.text import positive_flag
-from ..operators.joins import left_join_nonnull_key, not_exists_in
+from ..operators.joins import left_join_salted, not_exists_in
 from ..operators.ordered import running_max_before
+from ..session import checkpoint
 from . import staging
 
 _WS = "[ \\t\\n\\x0B\\f\\r]"
@@ -71,11 +72,12 @@ def orphan_reviews(reviews: DataFrame, logs: DataFrame) -> DataFrame:
 
 def logs_without_review(logs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per log date: logs, logs with no review of their id, and that share."""
-    review_ids = reviews.select(F.col("id_review").alias("__rid")).filter(F.col("__rid").isNotNull()).distinct()
-    flagged = left_join_nonnull_key(logs, review_ids.withColumn("__known", F.lit(True)), "log_id", "__rid", ["__known"])
-    per_date = flagged.groupBy("log_date").agg(
-        F.count(F.lit(1)).alias("logs"),
-        F.count(F.when(F.col("__known").isNull(), 1)).alias("unmatched"),
+    review_ids = reviews.select("id_review").filter(F.col("id_review").isNotNull()).distinct()
+    # Counted per id and date first, so an id that many logs share is a row per date in the join.
+    counted = logs.groupBy("log_id", "log_date").agg(F.count(F.lit(1)).alias("__n"))
+    per_date = counted.join(review_ids, F.col("log_id") == F.col("id_review"), "left").groupBy("log_date").agg(
+        F.sum("__n").alias("logs"),
+        F.sum(F.when(F.col("id_review").isNull(), F.col("__n")).otherwise(0)).alias("unmatched"),
     )
     return per_date.withColumn("unmatched_share", F.col("unmatched").cast("double") / F.col("logs"))
 
@@ -168,14 +170,15 @@ def late_logs(logs: DataFrame, allowance_days: int = 7) -> DataFrame:
 
     The ordered scan runs over distinct log ids (the latest date before an id
     does not depend on its repeats), so an id logged very many times is one
-    row in the scan; the result then joins back to every staged row.
+    row in the scan; the result then joins back to every staged row, a hot
+    id's rows spread over tasks. Logs are parsed once, into a checkpoint.
     """
-    dated = logs.filter(F.col("log_id").isNotNull() & F.col("log_date").isNotNull()).select("log_id", "log_date")
+    dated = checkpoint(logs.filter(F.col("log_id").isNotNull() & F.col("log_date").isNotNull()).select("log_id", "log_date"))
     per_id = dated.groupBy("log_id").agg(F.max("log_date").alias("id_latest"))
     scanned = running_max_before(per_id, "log_id", "id_latest", "latest_before").select("log_id", "latest_before")
     days = F.datediff(F.col("latest_before"), F.col("log_date"))
     return (
-        dated.join(scanned.filter(F.col("latest_before").isNotNull()), "log_id")
+        left_join_salted(dated, scanned.withColumnRenamed("log_id", "__id"), "log_id", "__id", ["latest_before"])
         .filter(days > allowance_days)
         .select("log_id", "log_date", "latest_before", days.cast("int").alias("days_late"))
     )

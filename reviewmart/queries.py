@@ -28,7 +28,7 @@ from .plans import sales as SA
 from .plans import search as SE
 from .plans import warehouse as W
 from .sources import files
-from .session import job_root, stored_secret
+from .session import checkpoint, job_root, stored_secret
 
 
 def _layout(spark: SparkSession, input_dir: str, job: str) -> L.WarehouseLayout:
@@ -183,7 +183,7 @@ def _lazy_dimensions(logs: DataFrame) -> facts.DimensionSet:
 def review_log_detail(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each log with each of its reviews, the dimension keys and the reviewer's spend."""
     raw = _raw(spark, input_dir)
-    logs = staging.stg_log_review(raw.logs)
+    logs = checkpoint(staging.stg_log_review(raw.logs))
     reviews = staging.stg_movie_review(raw.reviews)
     spend = facts.customer_spend(staging.stg_user_purchase(raw.purchases))
     return facts.review_log_detail(logs, reviews, spend, _lazy_dimensions(logs))
@@ -194,7 +194,7 @@ def review_log_shared_copy(spark: SparkSession, input_dir: str, secret: str | No
 
     Without a ``secret`` the one stored in the shared folder is used, so later copies join to earlier ones.
     """
-    return facts.shared_copy(_staged_logs(spark, input_dir), _staged_reviews(spark, input_dir), secret or stored_secret(spark))
+    return facts.shared_copy(checkpoint(_staged_logs(spark, input_dir)), _staged_reviews(spark, input_dir), secret or stored_secret(spark))
 
 
 def customer_profile(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -155,3 +155,12 @@ def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = N
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(current_folder(spark, path))
+
+
+def parquet_replace(df: DataFrame, path: str) -> None:
+    """Replace a dataset like :func:`parquet_overwrite`, and leave no file that holds earlier rows.
+
+    The rows are written a second time, over the folder with the earlier ones.
+    """
+    parquet_overwrite(df, path)
+    parquet_overwrite(parquet_scan(df.sparkSession, path), path)

@@ -92,3 +92,20 @@ def test_fact_exact_under_split_skewed_joins(spark, monkeypatch):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_reports_read_logs_once_and_count_a_hot_id_first(spark):
+    """A log id with over a third of the logs reaches the join as one row per region and date."""
+    from pyspark.sql import functions as F
+
+    from reviewmart.plans import activity
+
+    raw_logs, raw_reviews, _ = made_up_inputs(spark)
+    logs, reviews = staging.stg_log_review(raw_logs), staging.stg_movie_review(raw_reviews)
+    report = activity.daily_reviews_by_region(logs, reviews)
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    pairs = logs.join(reviews, F.col("log_id") == F.col("id_review")).count()
+    totals = report.agg(F.sum("logs"), F.sum("reviews")).first()
+    assert tuple(totals) == (3000, pairs)
+    counted = activity.logged_reviews(logs, reviews, "log_date", how="left").filter("log_id = 1")
+    assert counted.count() == logs.filter("log_id = 1").select("log_date").distinct().count()
