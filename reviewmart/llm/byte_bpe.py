@@ -102,9 +102,10 @@ def encode_documents(docs: DataFrame, ranks: str, offsets: bool = False) -> Data
                 ids = [bpe.encode(text) for text in some.column(1).to_pylist()]
                 columns = {"doc_id": some.column(0), "ids": pa.array(ids, pa.binary())}
                 if offsets:
-                    spans = [bpe.offsets(x).T.tolist() for x in ids]
+                    spans = [bpe.offsets(x) for x in ids]
+                    limits = np.cumsum([0, *map(len, spans)], dtype=np.int32)
                     for name, side in (("starts", 0), ("ends", 1)):
-                        columns[name] = pa.array([s[side] for s in spans], pa.list_(pa.int64()))
+                        columns[name] = pa.ListArray.from_arrays(limits, np.concatenate([s[:, side] for s in spans]))
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, ids binary" + ", starts array<long>, ends array<long>" * offsets
@@ -112,14 +113,16 @@ def encode_documents(docs: DataFrame, ranks: str, offsets: bool = False) -> Data
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
-    """(doc_id, ids, content): ``encoded`` with the bytes that its ids stand for."""
+    """``encoded`` (ids and any other columns) with ``content``, the bytes that its ids stand for."""
+    columns = [c for c in encoded.columns if c not in ("ids", "content")] + ["ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(ranks)
         for batch in batches:
             for i in range(0, batch.num_rows, _SLICE):
                 some = batch.slice(i, _SLICE)
-                content = pa.array(map(bpe.decode, some.column(1).to_pylist()), pa.binary())
-                yield pa.RecordBatch.from_arrays([*some.columns, content], names=["doc_id", "ids", "content"])
+                content = pa.array(map(bpe.decode, some.column(len(columns) - 1).to_pylist()), pa.binary())
+                yield pa.RecordBatch.from_arrays([*some.columns, content], names=[*columns, "content"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, content binary")
+    kept = encoded.select(*columns)
+    return kept.mapInArrow(run, kept.select("*").schema.add("content", "binary"))

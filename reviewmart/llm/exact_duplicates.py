@@ -77,12 +77,18 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each text, all its columns as they were."""
-    decided = _decided(docs).filter("stays").select(*[F.col(c).alias(f"__{c}") for c in _ENTRY], F.col("n").alias("__n"))
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
-    same = F.lit(True)
-    for c in _ENTRY:
-        same &= F.col(c).eqNullSafe(F.col(f"__{c}"))
-    kept = _keyed(keyed).join(decided, same).select("row", "__n", "__text_sha256", "__doc_id")
-    repeated = kept.filter("__n > 1").groupBy("__text_sha256", "__doc_id").agg(F.first("row").alias("row"))
-    return kept.filter("__n = 1").select("row").unionByName(repeated.select("row")).select("row.*")
+    """``docs`` with one row of each text, all its columns as they were.
+
+    Only rows whose length and beginning other rows share are hashed in full;
+    a row alone in its length is alone with its beginning too, so one pass
+    finds both. A task passes on one row of each text, however many copies.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    sizes = _keyed(rows).groupBy("length", "head").agg(F.count("*").alias("rows"))
+    shared = checkpoint(sizes.filter("rows > 1"))
+    joined = join_groups(_keyed(rows).select("row", "length", "head"), shared, ["length", "head"], "rows")
+    text, doc_id = F.coalesce("row.text", F.lit("")), F.col("row.doc_id")
+    digest = F.sha2(F.regexp_replace(text, _SPACE, ""), 256)
+    order = F.struct(-F.length(text), doc_id.isNull(), doc_id)
+    first = joined.filter("rows IS NOT NULL").groupBy(digest).agg(F.min_by("row", order).alias("row"))
+    return joined.filter("rows IS NULL").select("row").unionByName(first.select("row")).select("row.*")

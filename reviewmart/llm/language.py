@@ -8,7 +8,8 @@ language is the one of most of its letters.
 
 The trigram counts come from a bounded sample of labelled documents. NULL text
 and text without a letter are ``und`` with score 0, as is every text when no
-labelled document was given. Repeated rows are labelled each for itself; an
+labelled document was given. Letters of a script that no labelled language uses
+count for none, so a text of only such letters has score 0. Repeated rows are labelled each for itself; an
 empty table gives an empty one; other columns pass through.
 """
 
@@ -64,6 +65,8 @@ _BUCKETS = 1 << 16
 # A language is a candidate for a script with at least this share of its words.
 _SCRIPT_SHARE = 0.01
 _EXCLUDED = -1e3
+# The score, in every language, of a word in a script that none of them uses. Other words score 0 at most.
+_FOREIGN = 1.0
 
 
 def script(word: str) -> str:
@@ -88,7 +91,7 @@ class LanguageModel:
         """The word's score in each language."""
         candidates = self.scripts.get(script(word))
         if candidates is None:
-            return bytes(4 * len(self.languages))
+            return np.full(len(self.languages), _FOREIGN, "<f4").tobytes()
         scores = self.weights[trigrams(word)].sum(axis=0)
         return np.where(candidates, scores - scores[candidates].max(), _EXCLUDED).astype("<f4").tobytes()
 
@@ -188,10 +191,12 @@ def _identified(text: str | None, model: LanguageModel, known: Remembered, penal
     if not text or not model.languages or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, []
     words = _WORDS.findall(text.lower())
-    path = label_words(np.frombuffer(b"".join([known[w] for w in words]), "<f4").reshape(len(words), -1), penalty)
-    letters = np.bincount(path, weights=np.fromiter(map(len, words), np.int64, len(words)), minlength=len(model.languages))
+    scores = np.frombuffer(b"".join([known[w] for w in words]), "<f4").reshape(len(words), -1)
+    path = label_words(scores, penalty)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    letters = np.bincount(path, weights=lengths * (scores[:, 0] < _FOREIGN), minlength=len(model.languages))
     top = int(letters.argmax())
     starts = np.flatnonzero(np.diff(path, prepend=-1))
     sizes = np.diff(starts, append=len(path)).tolist()
     spans = [{"lang": model.languages[path[s]], "words": n} for s, n in zip(starts, sizes, strict=True)]
-    return model.languages[top], float(letters[top] / letters.sum()), spans
+    return model.languages[top], float(letters[top] / lengths.sum()), spans

@@ -102,11 +102,12 @@ def _signatures(words: int, bands: int, rows: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         some.column(0),
+                        some.column(2),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(digests, pa.binary()),
                         pa.array(keys, pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n_shingles", "class", "bands"],
+                    names=["doc_id", "text_hash", "n_shingles", "class", "bands"],
                 )
 
     return run
@@ -254,28 +255,38 @@ def _linked_in_cells(sets: DataFrame, cells: DataFrame, percent: int) -> DataFra
 def find_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
-    """doc_id, n_shingles, component_id (the smallest id reachable through links) and kept of each document."""
-    source = docs.select("doc_id", "text")
+    """doc_id, n_shingles, component_id (the smallest id reachable through links), kept and text_hash of each document.
+
+    ``text_hash``, the xxhash64 of the text, tells rows apart that repeat an id.
+    """
+    source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = checkpoint(
-        source.mapInArrow(_signatures(shingle_words, bands, rows), "doc_id long, n_shingles long, class binary, bands array<long>")
+        source.mapInArrow(
+            _signatures(shingle_words, bands, rows), "doc_id long, text_hash long, n_shingles long, class binary, bands array<long>"
+        )
     )
     classes = checkpoint(
         signed.filter(F.col("class").isNotNull())
         .groupBy("class")
         .agg(
             F.min("doc_id").alias("first_id"),
+            F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first_row"),
             F.first("bands").alias("bands"),
             F.first("n_shingles").alias("n_shingles"),
             F.count("*").alias("size"),
         )
     )
-    keyed = classes.select("class", "first_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    keyed = keyed.select("class", "first_id", "n_shingles", F.xxhash64("band", "key").alias("bucket"))
+    keyed = classes.select("class", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    keyed = keyed.select("class", "n_shingles", F.xxhash64("band", "key").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     buckets = checkpoint(keyed.join(shared, "bucket"))
 
-    ids = buckets.select(F.col("first_id").alias("doc_id")).distinct()
-    texts = source.join(ids, "doc_id", "left_semi").select("text")
+    # One row of each class that shares a bucket gives the set; it may have no id.
+    first = classes.join(buckets.select("class").distinct(), "class", "left_semi").select(
+        F.col("first_row.doc_id").alias("first_id"), F.col("first_row.text_hash").alias("first_hash")
+    )
+    is_first = (F.col("text_hash") == F.col("first_hash")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    texts = source.join(first, is_first, "left_semi").select("text")
     sets = checkpoint(texts.mapInArrow(_sets(shingle_words), "class binary, members array<long>").dropDuplicates(["class"]))
     first = checkpoint(_confirmed(sets, _leader_pairs(buckets), percent))
     labels = components(first, "a", "b").withColumnRenamed("member", "class")
@@ -287,18 +298,23 @@ def find_groups(
     )
     smallest = checkpoint(placed.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n")))
     groups = checkpoint(join_groups(placed, smallest, "component", "n").select("class", "component_id", "size"))
-    joined = join_groups(signed.select("doc_id", "n_shingles", "class"), groups, "class", "size")
+    joined = join_groups(signed.select("doc_id", "text_hash", "n_shingles", "class"), groups, "class", "size")
     component = F.coalesce("component_id", "doc_id")
     return joined.select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "text_hash",
     )
 
 
 def drop_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with the row of the smallest id of each group of near-duplicates.
 
-    Rows that repeat the kept id all stay, as do rows without an id.
+    Rows that repeat the kept id all stay, as do rows without an id. Where an
+    id stands on several texts, each is judged by its own.
     """
-    groups = find_groups(docs, shingle_words, percent)
-    dropped = groups.filter(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    groups = find_groups(docs, shingle_words, percent).filter(~F.col("kept") & F.col("doc_id").isNotNull())
+    dropped = groups.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct()
+    return docs.join(dropped, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left_anti")

@@ -81,14 +81,18 @@ def token_file_documents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def byte_bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Digests of each document's byte-level token ids and of the text they decode to."""
+    """Digests of each document's byte-level token ids, their character offsets and the text they decode to."""
     ranks = tokenizer_file(BYTE_RANKS)
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(_documents(spark, input_dir), ranks), ranks)
+    encoded = byte_bpe.encode_documents(_documents(spark, input_dir), ranks, offsets=True)
+    spans = encoded.select("doc_id", "ids", F.xxhash64("starts", "ends").alias("offsets_hash"), F.array_max("ends").alias("n_chars"))
+    decoded = byte_bpe.decode_documents(spans, ranks)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("content", 256).alias("decoded_sha256"),
+        F.coalesce("n_chars", F.lit(0)).alias("n_chars"),
+        "offsets_hash",
     )
 
 

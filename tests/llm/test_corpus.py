@@ -90,6 +90,12 @@ def test_dropping_exact_duplicates_keeps_whole_rows(corpus):
     assert kept.schema == corpus.schema
     texts = [re.sub(SPACE, "", r.text or "") for r in kept.collect()]
     assert len(texts) == len(set(texts)) == len({re.sub(SPACE, "", r.text or "") for r in corpus.collect()})
+    stays = Counter((r.doc_id, r.text_sha256) for r in exact_duplicates.find_duplicates(corpus).collect() if r.kept)
+    assert Counter((r.doc_id, hashlib.sha256(text.encode()).hexdigest()) for r, text in zip(kept.collect(), texts)) == stays
+    # Texts that differ only after their beginning, and one text with many rows.
+    same_start = [("a" * 100 + c, i) for i, c in enumerate("bcdb")] + [("many rows", i) for i in range(10, 300)]
+    docs = corpus.sparkSession.createDataFrame(same_start, "text string, doc_id long")
+    assert sorted(r.doc_id for r in exact_duplicates.drop_duplicates(docs).collect()) == [0, 1, 2, 10]
     assert exact_duplicates.drop_duplicates(corpus.limit(0)).count() == 0
 
 
@@ -152,6 +158,20 @@ def test_large_group_of_copies_needs_few_comparisons(spark):
     assert near_duplicates.drop_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_rows_that_share_or_lack_an_id(spark):
+    """An id on two texts loses only the copy, and a text that only rows without an id have still links others."""
+    rng = random.Random(21)
+    words = prose(rng, 100).split()
+    other = prose(rng, 100)
+    text, new = " ".join(words), [f"new{k}" for k in range(10)]
+    docs = spark.createDataFrame([(1, text), (2, text + " end"), (2, other), (3, other)], "doc_id long, text string")
+    assert sorted(near_duplicates.drop_duplicates(docs).collect()) == sorted([(1, text), (2, other)])
+    chain = spark.createDataFrame([(5, " ".join(new + words[10:])), (None, text), (6, " ".join(words[:-10] + new))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.find_groups(chain).collect()} == {5}
+    ends = near_duplicates.find_groups(chain.filter("doc_id IS NOT NULL")).collect()
+    assert {r.component_id for r in ends} == {5, 6}
+
+
 def test_automaton_matches_edit_distance():
     terms = ["idiot", "worthless", "scum", "pathetic"]
     lexicon = toxicity.FuzzyLexicon(terms)
@@ -232,6 +252,12 @@ def test_language_of_held_out_and_mixed_texts(spark):
     spans = language.identify(spark.createDataFrame([(1, mixed)], "doc_id long, text string"), model).first().spans
     assert [s.lang for s in spans] == ["en", "de"]
     assert abs(spans[0].words - 40) <= 2
+    # Thai, which no labelled text uses, alone and within an English text.
+    thai = "ภาษาไทยเป็นภาษา"
+    foreign = spark.createDataFrame([(1, thai), (2, f"the house {thai}")], "doc_id long, text string")
+    alone, within = language.identify(foreign, model).orderBy("doc_id").collect()
+    assert alone.score == 0.0 and within.lang == "en" and 0 < within.score < 1
+    assert language.identify(docs.select("doc_id", "text").limit(0), model).count() == 0
     nothing = language.learn(docs.limit(0))
     assert {r.lang for r in language.identify(docs.select("doc_id", "text"), nothing).collect()} == {"und"}
 

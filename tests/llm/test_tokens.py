@@ -87,6 +87,9 @@ def test_byte_round_trip_of_a_table(spark, docs):
     got = sorted((r.doc_id or -1, bytes(r.content)) for r in decoded.collect())
     assert got == sorted((r.doc_id or -1, (r.text or "").encode()) for r in docs.collect())
     assert byte_bpe.encode_documents(docs.limit(0), path, offsets=True).count() == 0
+    bpe = byte_bpe.ByteBpe(path)
+    for r in byte_bpe.encode_documents(docs, path, offsets=True).collect():
+        assert list(zip(r.starts, r.ends)) == list(map(tuple, bpe.offsets(bytes(r.ids)).tolist()))
 
 
 def test_wavelet_matrix_answers_like_a_list():
