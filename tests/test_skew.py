@@ -103,7 +103,7 @@ def test_reports_read_logs_once_and_count_a_hot_id_first(spark):
     raw_logs, raw_reviews, _ = made_up_inputs(spark)
     logs, reviews = staging.stg_log_review(raw_logs), staging.stg_movie_review(raw_reviews)
     report = activity.daily_reviews_by_region(logs, reviews)
-    assert report._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
     pairs = logs.join(reviews, F.col("log_id") == F.col("id_review")).count()
     totals = report.agg(F.sum("logs"), F.sum("reviews")).first()
     assert tuple(totals) == (3000, pairs)
