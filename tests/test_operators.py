@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -249,3 +250,16 @@ def test_latest_match_equals_a_plain_search(spark):
         expected.append((k, t, i, max(fits)[1], max(fits)[0]) if fits else (k, t, i, None, None))
     assert Counter(map(tuple, got)) == Counter(expected)
     assert latest_match(asked, known.limit(0), ["k"], "t", {"sale": "sale"}).filter("sale IS NULL").count() == len(left)
+
+
+def test_pairs_are_counted_within_baskets_only(monkeypatch):
+    rng = random.Random(23)
+    rows = [rng.sample(range(1, 40), rng.randint(0, 12)) for _ in range(300)]
+    expected = Counter(p for row in rows for p in itertools.combinations(sorted(i for i in row if i <= 30), 2))
+    monkeypatch.setattr(B, "_HELD_PAIRS", 500)
+    got = Counter()
+    batches = [pa.RecordBatch.from_arrays([pa.array(rows[i : i + 70], pa.list_(pa.int64()))], names=["numbers"]) for i in range(0, 300, 70)]
+    for found in B._count_pairs(30)(iter(batches)):
+        for low, high, n in zip(*[c.to_pylist() for c in found.columns]):
+            got[low, high] += n
+    assert got == expected
