@@ -92,8 +92,10 @@ def load_purchase_days(raw_lines: DataFrame, table_dir: str) -> None:
     the load are untouched.
     """
     checked = staging.typed_purchases(raw_lines).withColumn("invoice_day", F.to_date("invoice_time"))
+    # A day's lines meet before they are written, or every task would write a file for every day.
     (
-        checked.write.mode("overwrite")
+        checked.hint("rebalance", "invoice_day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("invoice_day")
         .parquet(table_dir)

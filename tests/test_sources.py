@@ -134,3 +134,15 @@ def test_refused_logs_leave_the_staging_table(spark, scratch):
         runs = {r.setting: r for r in staging.check_strict_staging(spark, raw, layout).collect()}
         assert runs["default"][1:] == (malformed, malformed > 0, 0 if malformed else raw.count())
         assert runs["permissive"][1:] == (malformed, False, raw.count())
+
+
+def test_a_load_writes_few_files_for_each_day(spark, tmp_path):
+    from decimal import Decimal
+
+    from reviewmart import schemas
+    from reviewmart.plans.incremental import load_purchase_days
+
+    # Made-up purchase lines of two days in many partitions.
+    lines = [(str(i), "S1", "lamp", 1, f"1/{2 + i % 2}/2011 8:00", Decimal("2.500"), 7, "France") for i in range(64)]
+    load_purchase_days(spark.createDataFrame(lines, schemas.RAW_PURCHASE).repartition(16), str(tmp_path))
+    assert len(list(tmp_path.glob("invoice_day=*/*.parquet"))) == 2
