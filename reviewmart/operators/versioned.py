@@ -11,7 +11,7 @@ the table's history); removing them is left to the table's owner.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,11 +82,12 @@ class VersionedTable:
         return True
 
 
-def sum_by_key(key: str, value: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+def sum_by_key(key: str | Sequence[str], value: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """Combine rule: add the batch's per-key totals to the stored ones (NULL + NULL stays NULL)."""
+    keys = [key] if isinstance(key, str) else list(key)
 
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        both = stored.select(key, value).unionByName(batch.select(key, value))
-        return both.groupBy(key).agg(F.sum(value).cast(stored.schema[value].dataType).alias(value))
+        both = stored.select(*keys, value).unionByName(batch.select(*keys, value))
+        return both.groupBy(*keys).agg(F.sum(value).cast(stored.schema[value].dataType).alias(value))
 
     return combine

@@ -6,13 +6,14 @@ restarted query resumes without loss. Results land in tables that stay
 correct under replays:
 
 * review flags -- the Parquet file sink (exactly-once through its log);
-* running counts -- update-mode aggregation whose changed rows replace the
-  stored rows by key in a :class:`VersionedTable`, one version per epoch;
-* customer spend -- each micro-batch's per-customer sums are added to a
-  :class:`VersionedTable`; a replayed epoch is skipped by its id.
+* running counts, customer spend -- each micro-batch's counts or sums are added
+  to a :class:`VersionedTable`, one version per epoch; a replayed epoch is
+  skipped by its id. The table is the only state, so no other store has to be
+  written for every partition of every batch.
 
 Counts keep every late row (no watermark) unless ``watermark_delay`` is
-given; a watermark bounds the state, and rows later than it are dropped.
+given; rows later than the watermark are then dropped, which takes an
+aggregation with a state of its own, whose changed rows replace the stored ones.
 """
 
 from __future__ import annotations
@@ -90,6 +91,16 @@ def _versioned_sink(table: VersionedTable, keys: Sequence[str]):
     return write
 
 
+def _add_counts(table: VersionedTable, keys: Sequence[str]):
+    """Batch writer that adds the number of the batch's rows with each key to the stored counts."""
+    combine = sum_by_key(keys, "logs")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        table.merge(f"epoch-{epoch}", batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("logs")), combine)
+
+    return write
+
+
 def log_daily_counts(
     spark: SparkSession,
     source_dir: str,
@@ -101,13 +112,8 @@ def log_daily_counts(
 ) -> StreamingQuery:
     """Running number of flattened logs per (log_date, location)."""
     staged = staging.stg_log_review(_source(spark, source_dir, schemas.RAW_LOG, files_per_batch))
-    counts = staged.groupBy("log_date", "location").agg(F.count(F.lit(1)).alias("logs"))
     table = VersionedTable(spark, table_root, DAILY_COUNTS_SCHEMA)
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_versioned_sink(table, ["log_date", "location"]))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = staged.writeStream.foreachBatch(_add_counts(table, ["log_date", "location"])).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
