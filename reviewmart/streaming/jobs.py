@@ -132,16 +132,14 @@ def log_weekly_device_counts(
     # The week comes from the date itself: windows over timestamps would start on UTC Mondays only.
     monday = F.trunc("log_date", "week").cast("timestamp")
     dated = staged.filter(F.col("log_date").isNotNull()).withColumn("week", monday)
+    table, keys = VersionedTable(spark, table_root, WEEKLY_DEVICE_SCHEMA), ["week_start", "device"]
     if watermark_delay:
-        dated = dated.withWatermark("week", watermark_delay)
-    weekly = dated.groupBy("week", "device").agg(F.count(F.lit(1)).alias("logs"))
-    rows = weekly.select(F.to_date("week").alias("week_start"), "device", "logs")
-    table = VersionedTable(spark, table_root, WEEKLY_DEVICE_SCHEMA)
-    writer = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(_versioned_sink(table, ["week_start", "device"]))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+        weekly = dated.withWatermark("week", watermark_delay).groupBy("week", "device").agg(F.count(F.lit(1)).alias("logs"))
+        rows = weekly.select(F.to_date("week").alias("week_start"), "device", "logs")
+        writer = rows.writeStream.outputMode("update").foreachBatch(_versioned_sink(table, keys))
+    else:
+        writer = dated.select(F.to_date("week").alias("week_start"), "device").writeStream.foreachBatch(_add_counts(table, keys))
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 

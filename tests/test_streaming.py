@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reviewmart import schemas
 from reviewmart.plans import staging
 from reviewmart.streaming import jobs
 
@@ -15,12 +16,16 @@ from reviewmart.streaming import jobs
     ("count_logs", "schema", "columns"),
     [
         (jobs.log_daily_counts, jobs.DAILY_COUNTS_SCHEMA, ["log_date", "location"]),
+        (jobs.log_weekly_device_counts, jobs.WEEKLY_DEVICE_SCHEMA, ["week_start", "device"]),
     ],
 )
-def test_running_counts_keep_no_second_state(spark, small, scratch, count_logs, schema, columns):
-    logs = spark.read.parquet(f"{small}/log_reviews.parquet")
+def test_running_counts_keep_no_second_state(spark, scratch, count_logs, schema, columns):
+    # Made-up logs, some of them without a date, a place or a document.
+    entry = "<reviewlog><log><logDate>{}</logDate><device>{}</device><location>{}</location></log></reviewlog>"
+    dates, places = ["01-04-2021", "01-05-2021", "12-31-2021", "bad"], ["Ohio", "Utah", ""]
+    rows = [(i, entry.format(dates[i % 4], ["Mobile", ""][i % 2], places[i % 3])) for i in range(60)] + [(60, None), (61, None)]
     for part in (0, 1):
-        logs.filter(F.pmod(F.xxhash64("log"), F.lit(2)).eqNullSafe(F.lit(part))).write.mode("append").parquet(f"{scratch}/source")
+        spark.createDataFrame(rows[part::2], schemas.RAW_LOG).write.mode("append").parquet(f"{scratch}/source")
         count_logs(spark, f"{scratch}/source", f"{scratch}/table", f"{scratch}/checkpoint").awaitTermination()
     staged = staging.stg_log_review(spark.read.parquet(f"{scratch}/source")).withColumn("week_start", F.trunc("log_date", "week"))
     if "week_start" in columns:
