@@ -28,14 +28,17 @@ def parse_invoice_time(text: Column) -> Column:
     fields once; building the timestamp from the fields yields NULL for times
     that do not exist (February 30th, 24:00) whatever the session time zone.
     """
-    parts = F.split(text, "[^0-9]", -1)
 
-    def num(i: int) -> Column:
-        return F.get(parts, i).cast("int")
+    def build(parts: Column) -> Column:
+        def num(i: int) -> Column:
+            return F.get(parts, i).cast("int")
 
-    month_first = F.try_make_timestamp_ntz(num(2), num(0), num(1), num(3), num(4), F.lit(0))
-    iso = F.try_make_timestamp_ntz(num(0), num(1), num(2), num(3), num(4), num(5))
-    return F.when(text.rlike(_MONTH_FIRST), month_first).when(text.rlike(_ISO) & (num(5) < 60), iso)
+        month_first = F.try_make_timestamp_ntz(num(2), num(0), num(1), num(3), num(4), F.lit(0))
+        iso = F.try_make_timestamp_ntz(num(0), num(1), num(2), num(3), num(4), num(5))
+        return F.when(text.rlike(_MONTH_FIRST), month_first).when(text.rlike(_ISO) & (num(5) < 60), iso)
+
+    # A lambda's argument is computed once; a plain expression would split the text anew for each field.
+    return F.get(F.transform(F.array(F.split(text, "[^0-9]", -1)), build), 0)
 
 
 def is_bad_invoice_time(text: Column) -> Column:

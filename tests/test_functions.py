@@ -186,3 +186,8 @@ def test_log_documents_as_an_xml_parser_reads_them(spark):
     rows = spark.createDataFrame(list(enumerate(cases)), "id_review long, log string")
     got = {r.log: (r.problem, r.device) for r in staging.parse_logs(rows).collect()}
     assert got == cases
+
+
+def test_invoice_times_are_split_once(spark):
+    times = spark.createDataFrame([("12/1/2010 8:26",)], "t string").select(dates.parse_invoice_time(F.col("t")).alias("time"))
+    assert times._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
