@@ -6,7 +6,8 @@ small-star step links all of a member's smaller neighbours to the least of
 them. The rounds end when no link changes; then each member is linked to the
 least one of its component. Their number grows with the logarithm of the
 component's size, so long chains need few. Members with very many links are
-joined without gathering their links in one task.
+joined without gathering their links in one task. Each step runs in as many
+tasks as its links need, since every task of every round leaves files behind.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from ..session import checkpoint
 from .joins import join_groups
 
+# Links that one task can well handle; more tasks than cores run only for more links.
+_TASK_LINKS = 100_000
+
 
 def _oriented(links: DataFrame) -> DataFrame:
     return links.filter("high != low").select(
@@ -24,15 +28,15 @@ def _oriented(links: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, tasks: int) -> DataFrame:
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
     counts = links.groupBy("low").agg(F.count("*").alias("n"))
-    groups = checkpoint(counts.join(least, "low", "left"))
+    groups = checkpoint(counts.join(least, "low", "left").coalesce(tasks))
     return join_groups(links, groups, "low", "n").select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    groups = checkpoint(links.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("n")))
+def _small_star(links: DataFrame, tasks: int) -> DataFrame:
+    groups = checkpoint(links.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("n")).coalesce(tasks))
     moved = join_groups(links, groups, "high", "n").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return moved.unionByName(groups.select("high", F.col("least").alias("low")))
 
@@ -48,9 +52,12 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """
     current = checkpoint(_oriented(links.select(F.col(a).alias("high"), F.col(b).alias("low"))))
     before, now = None, _fingerprint(current)
+    # No round adds links.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, -(-now[0] // _TASK_LINKS))
+    current = current.coalesce(tasks)
     while before != now:
-        larger = checkpoint(_oriented(_large_star(current)))
-        current = checkpoint(_oriented(_small_star(larger)))
+        larger = checkpoint(_oriented(_large_star(current, tasks).coalesce(tasks)).coalesce(tasks))
+        current = checkpoint(_oriented(_small_star(larger, tasks).coalesce(tasks)).coalesce(tasks))
         before, now = now, _fingerprint(current)
     roots = current.select(F.col("low").alias("member"), F.col("low").alias("component")).distinct()
     return current.select(F.col("high").alias("member"), F.col("low").alias("component")).unionByName(roots)

@@ -12,12 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewmart.operators import baskets as B
+from reviewmart.operators import graph
 from reviewmart.operators.graph import connected_components
 from reviewmart.operators.keys import number_rows
 from reviewmart.operators.minhash import near_duplicate_pairs
 from reviewmart.operators.ordered import lag_within, latest_match, running_max_before
 from reviewmart.operators.sketches import approx_top_words
 from reviewmart.operators.versioned import VersionedTable, sum_by_key
+from reviewmart.session import checkpoint
 
 
 @contextmanager
@@ -210,6 +212,22 @@ def test_near_duplicates_find_close_pairs_only(spark, small):
     assert must and all(k in got for k in must)
 
 
+def test_rounds_over_few_links_run_in_few_tasks(spark, monkeypatch):
+    tasks = []
+
+    def counted(df):
+        tasks.append(df.rdd.getNumPartitions())
+        return checkpoint(df)
+
+    monkeypatch.setattr(graph, "checkpoint", counted)
+    with many_partitions(spark):
+        links = spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "a long, b long")
+        found = {r.member: r.component for r in graph.components(links, "a", "b").collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 5: 5, 6: 5}
+    # The first table is cut as it comes.
+    assert max(tasks[1:]) <= spark.sparkContext.defaultParallelism < tasks[0]
+
+
 def test_versioned_table_replays_and_resumes(spark, scratch):
     from pyspark.sql import types as T
 
