@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewmart.operators import baskets as B
-from reviewmart.operators import graph
+from reviewmart.operators import graph, minhash
 from reviewmart.operators.graph import connected_components
 from reviewmart.operators.keys import number_rows
 from reviewmart.operators.minhash import near_duplicate_pairs
@@ -212,6 +212,22 @@ def test_near_duplicates_find_close_pairs_only(spark, small):
     assert must and all(k in got for k in must)
 
 
+@pytest.mark.parametrize("block_weight", [4_000_000, 600])
+def test_near_duplicate_pairs_are_compared_where_their_sets_meet(spark, monkeypatch, block_weight):
+    monkeypatch.setattr(minhash, "_BLOCK_WEIGHT", block_weight)
+    monkeypatch.setattr(minhash, "_PAIRS", 50)
+    monkeypatch.setattr(minhash, "_HELD", 400)
+    # Made-up sets: copies and near copies of two texts; every id has one set.
+    rows = [(i, [f"{'ab'[i % 2]}{w}" for w in range(40) if w != i % 5]) for i in range(24)]
+    found = near_duplicate_pairs(spark.createDataFrame(rows, "id long, ws array<string>"), "id", "ws")
+    got = [(r.id_a, r.id_b, round(r.similarity, 9)) for r in found.collect()]
+    near = {(i, j): len(set(a) & set(b)) / len(set(a) | set(b)) for (i, a), (j, b) in itertools.combinations(rows, 2)}
+    assert sorted(got) == sorted((i, j, round(s, 9)) for (i, j), s in near.items() if s >= 0.9)
+    # No pair passes a shuffle: the sets' way to their task is the last one.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("MapInArrow")] and "Join" not in plan[: plan.index("MapInArrow")]
+
+
 def test_rounds_over_few_links_run_in_few_tasks(spark, monkeypatch):
     tasks = []
 
