@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.business import is_cancellation, line_amount
 from ..functions.text import positive_flag, words
 from ..operators.keys import number_rows
+from ..operators.lda import fit_topics, leading_words
 from ..operators.topics import topic_mixtures
 from ..session import checkpoint
 
@@ -223,6 +224,17 @@ def recommend_new_products(
 TOPIC_TERMS_SCHEMA = "topic int, terms array<string>, weights array<double>"
 
 
+def _topic_words(raw_reviews: DataFrame) -> DataFrame:
+    """Each review's ids, its words without stop words, and a hash of the row."""
+    reviews = raw_reviews.select(
+        F.col("cid").cast("bigint").alias("cid"),
+        F.col("id_review").cast("bigint").alias("id_review"),
+        review_features(F.col("review_str")).alias("words"),
+        F.xxhash64("cid", "id_review", "review_str").alias("place"),
+    )
+    return StopWordsRemover(inputCol="words", outputCol="terms").transform(reviews).drop("words")
+
+
 def _topic_model(docs: DataFrame, k: int, seed: int) -> PipelineModel | None:
     """Stop-word remover, word counts and LDA fitted to ``docs`` (words); every word counts, however rare."""
     remover = StopWordsRemover(inputCol="words", outputCol="terms")
@@ -253,12 +265,8 @@ def review_topics(raw_reviews: DataFrame, k: int = 8, seed: int = 5) -> DataFram
 
 def review_topic_terms(raw_reviews: DataFrame, k: int = 8, terms: int = 10, seed: int = 5) -> DataFrame:
     """The leading words of each topic of :func:`review_topics`."""
-    model = _topic_model(raw_reviews.select(review_features(F.col("review_str")).alias("words")), k, seed)
-    if model is None:
-        return raw_reviews.sparkSession.createDataFrame([], TOPIC_TERMS_SCHEMA)
-    _, counter, lda = model.stages
-    # Only k * terms words are looked up.
-    described = [(r.topic, [counter.vocabulary[i] for i in r.termIndices], list(r.termWeights)) for r in lda.describeTopics(terms).collect()]
+    model = fit_topics(_topic_words(raw_reviews), "terms", "place", k, seed)
+    described = leading_words(model, terms) if model else []
     return raw_reviews.sparkSession.createDataFrame(described, TOPIC_TERMS_SCHEMA)
 
 
