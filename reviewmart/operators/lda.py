@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import checkpoint, spread
 
@@ -203,6 +204,22 @@ def _next_prior(prior: np.ndarray, logs: np.ndarray, weight: float) -> np.ndarra
     return moved if (moved > 0).all() else prior
 
 
+def mixtures(docs: DataFrame, words: str, out: str, model: Topics) -> DataFrame:
+    """``docs``, which ``model`` was fitted to, with each row's mixture ``out`` in place of ``words``; NULL without words."""
+    others = [c for c in docs.columns if c != words]
+    held = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.likely(), model.prior))
+
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = infer(batch.column(len(others)), *held.value)
+            total = found.sum(axis=1, keepdims=True)
+            rows = [m if t else None for m, (t,) in zip((found / np.where(total, total, 1)).tolist(), total)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(rows, pa.list_(pa.float64()))], names=[*others, out])
+
+    schema = T.StructType([*docs.select(*others).schema.fields, T.StructField(out, T.ArrayType(T.DoubleType()))])
+    return docs.select(*others, _hashed(words)).mapInArrow(mix, schema)
+
+
 def leading_words(model: Topics, n: int) -> list[tuple[int, list[str], list[float]]]:
     """Each topic's number, its ``n`` leading words and their shares of the topic."""
     shares = model.weights / model.weights.sum(axis=0)

@@ -7,10 +7,10 @@ coefficients) ever reach the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, HashingTF, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import HashingTF, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.business import is_cancellation, line_amount
 from ..functions.text import positive_flag, words
 from ..operators.keys import number_rows
-from ..operators.lda import fit_topics, leading_words
+from ..operators.lda import fit_topics, leading_words, mixtures
 from ..operators.topics import topic_mixtures
 from ..session import checkpoint
 
@@ -235,30 +235,15 @@ def _topic_words(raw_reviews: DataFrame) -> DataFrame:
     return StopWordsRemover(inputCol="words", outputCol="terms").transform(reviews).drop("words")
 
 
-def _topic_model(docs: DataFrame, k: int, seed: int) -> PipelineModel | None:
-    """Stop-word remover, word counts and LDA fitted to ``docs`` (words); every word counts, however rare."""
-    remover = StopWordsRemover(inputCol="words", outputCol="terms")
-    distinct = remover.transform(docs).select(F.explode("terms")).distinct().count()
-    if not distinct:
-        return None
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=distinct, minDF=1.0)
-    lda = LDA(k=k, maxIter=20, optimizer="online", seed=seed, featuresCol="counts", topicDistributionCol="mix")
-    return Pipeline(stages=[remover, counter, lda]).fit(docs)
-
-
 def review_topics(raw_reviews: DataFrame, k: int = 8, seed: int = 5) -> DataFrame:
     """Each review's mixture over ``k`` topics learned by LDA on its words (stop words removed)."""
-    docs = raw_reviews.select(
-        F.col("cid").cast("bigint").alias("cid"),
-        F.col("id_review").cast("bigint").alias("id_review"),
-        review_features(F.col("review_str")).alias("words"),
-    )
-    model = _topic_model(docs, k, seed)
+    docs = _topic_words(raw_reviews)
+    model = fit_topics(docs, "terms", "place", k, seed)
+    docs = docs.select("cid", "id_review", "terms")
+    # A review with no term left has no mixture: topic and weights are NULL.
     if model is None:
         return docs.select("cid", "id_review", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("array<double>").alias("topic_weights"))
-    # A review with no vocabulary term left has no mixture: topic and weights are NULL.
-    has_terms = F.aggregate(vector_to_array("counts"), F.lit(0.0), lambda acc, x: acc + x) > 0
-    mixed = model.transform(docs).withColumn("topic_weights", F.when(has_terms, vector_to_array("mix")))
+    mixed = mixtures(docs, "terms", "topic_weights", model)
     top_topic = F.array_position(F.col("topic_weights"), F.array_max("topic_weights")) - 1
     return mixed.select("cid", "id_review", top_topic.cast("int").alias("topic"), "topic_weights")
 

@@ -35,9 +35,16 @@ def test_texts_settle_in_few_steps_where_plain_steps_do(monkeypatch):
         assert np.abs(plain - mixture).max() < 0.1
 
 
-def test_topic_terms_tell_subjects_apart(spark):
+def test_topics_tell_subjects_apart_in_any_partitions(spark):
     rng = np.random.default_rng(8)
     # Made-up reviews, each of words of one of two subjects.
     rows = [(1, i, " ".join(f"{'ab'[i % 2]}{w}" for w in rng.integers(0, 15, 30))) for i in range(400)]
-    terms = ML.review_topic_terms(spark.createDataFrame(rows, "cid long, id_review long, review_str string"), k=2, terms=5).collect()
-    assert [len({t[0] for t in r.terms}) for r in terms] == [1, 1]
+    found = []
+    for partitions in (1, 5):
+        reviews = spark.createDataFrame(rows, "cid long, id_review long, review_str string").repartition(partitions)
+        found.append({r.id_review: r.topic_weights for r in ML.review_topics(reviews, k=2).collect()})
+        terms = ML.review_topic_terms(reviews, k=2, terms=5).collect()
+        assert [len({t[0] for t in r.terms}) for r in terms] == [1, 1]
+    first, second = (np.array([f[i] for i in range(len(rows))]) for f in found)
+    assert np.allclose(first, second, atol=0.01)
+    assert len(set(first[::2].argmax(axis=1))) == 1 and set(first[::2].argmax(axis=1)) != set(first[1::2].argmax(axis=1))
