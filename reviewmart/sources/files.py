@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .records import csv_records
 
 # Stands for an unquoted empty field while reading CSV, so that only such a
 # field becomes NULL and a quoted empty field stays the empty string.
 NULL_SENTINEL = "\u0000null\u0000"
 
+# Largest CSV file with fields that span lines that one task reads whole.
+WHOLE_FILE_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One raw or derived table delivered as Parquet under ``input_dir``."""
@@ -33,27 +37,36 @@ def csv_scan_by_name(
     """A headed CSV whose columns are bound by header name and cast to ``types``.
 
     Fields are double-quoted with inner quotes doubled; quoted fields may span
-    lines (``multi_line``, which makes each file one split). An unquoted empty
-    field is NULL and a quoted empty field is the empty string.
+    lines (``multi_line``). An unquoted empty field is NULL and a quoted empty
+    field is the empty string. Spark reads a file with such fields in one task;
+    above ``WHOLE_FILE_BYTES`` files are read in parts instead.
     """
-    raw = (
-        spark.read.option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true" if multi_line else "false")
-        .option("nullValue", NULL_SENTINEL)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    options = {
+        "quote": '"',
+        "escape": '"',
+        "multiLine": "true" if multi_line else "false",
+        "nullValue": NULL_SENTINEL,
+        "emptyValue": "",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "mode": "FAILFAST",
+    }
+    raw = spark.read.options(header="true", **options).csv(path)
     missing = [name for name in types if name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}; header has {raw.columns}")
+    if multi_line and _largest_file(spark, path) > WHOLE_FILE_BYTES:
+        columns = ", ".join(f"`{name.replace('`', '``')}` string" for name in raw.columns)
+        raw = csv_records(spark, path).select(F.from_csv("record", columns, options).alias("fields")).select("fields.*")
     return raw.select([F.col(name).cast(dtype).alias(name) for name, dtype in types.items()])
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    """Bytes of the largest uncompressed file at ``path``; contents are not read."""
+    found = spark.read.format("binaryFile").load(path).filter(~F.col("path").rlike(r"\.(gz|bz2|zst|lz4|snappy|deflate)$"))
+    return found.agg(F.max("length")).first()[0] or 0
+
+
 def csv_scan_typed(
     spark: SparkSession,
     path: str,

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewmart import schemas
 from reviewmart.plans import layout as L
@@ -146,3 +147,22 @@ def test_a_load_writes_few_files_for_each_day(spark, tmp_path):
     lines = [(str(i), "S1", "lamp", 1, f"1/{2 + i % 2}/2011 8:00", Decimal("2.500"), 7, "France") for i in range(64)]
     load_purchase_days(spark.createDataFrame(lines, schemas.RAW_PURCHASE).repartition(16), str(tmp_path))
     assert len(list(tmp_path.glob("invoice_day=*/*.parquet"))) == 2
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_csv_files_are_read_in_parts(spark, tmp_path, monkeypatch, line_end):
+    # Made-up texts with all that can hide where a record ends; one is longer than several parts.
+    odd = ['say "hi",\n"', "\n\n", "", None, "a\r\nb", '",1,2\n', " é ,\t", "plain", '"', "\n" + 'x,"\n' * 3000]
+    rows = [(i, None if i % 7 == 0 else i * 3, odd[i * i % len(odd)] if i % 50 else odd[-1]) for i in range(1, 1200)]
+    for part in range(2):
+        lines = [f'{"" if t is None else chr(34) + t.replace(chr(34), chr(34) * 2) + chr(34)},{i},{"" if c is None else c}' for i, c, t in rows[part::2]]
+        (tmp_path / f"{part}.csv").write_bytes(line_end.join(["review_str,id_review,cid", *lines, ""]).encode())
+    monkeypatch.setattr(files, "WHOLE_FILE_BYTES", 1000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        table = files.csv_scan_by_name(spark, str(tmp_path), {"id_review": T.LongType(), "cid": T.LongType(), "review_str": T.StringType()})
+        assert table.rdd.getNumPartitions() > 10
+        assert sorted(map(tuple, table.collect()), key=lambda r: r[0]) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
