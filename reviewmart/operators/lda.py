@@ -157,7 +157,9 @@ def fit_topics(docs: DataFrame, words: str, place: str, k: int, seed: int) -> To
     ``place`` is a hash of the row, which decides in which round the text counts.
     """
     spark = docs.sparkSession
-    known = checkpoint(docs.select(F.explode(words).alias("word")).distinct().select("word", F.xxhash64("word").alias("hash")))
+    # A plain explode makes Spark work out the arrays again to filter out empty ones.
+    found = docs.select(F.explode_outer(words).alias("word")).distinct().filter(F.col("word").isNotNull())
+    known = checkpoint(found.select("word", F.xxhash64("word").alias("hash")))
     vocabulary = np.sort(known.select("hash").toArrow()["hash"].to_numpy())
     if not len(vocabulary):
         return None
