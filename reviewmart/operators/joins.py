@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small, checkpoint
+from ..session import BROADCAST_ROW_LIMIT, broadcast_if_small, checkpoint
 
 # A join key with at least this many rows on the probing side is salted.
 HOT_KEY_ROWS = 1_000_000
@@ -132,8 +132,17 @@ def exists_in(df: DataFrame, key: Column | str, other: DataFrame, other_key: str
     return df.join(o, k == F.col("__ok"), "left_semi")
 
 
-def not_exists_in(df: DataFrame, key: Column | str, other: DataFrame, other_key: str) -> DataFrame:
-    """Rows of ``df`` whose key equals no non-NULL ``other_key``; NULL keys always qualify."""
+def not_exists_in(
+    df: DataFrame, key: Column | str, other: DataFrame, other_key: str, other_rows: int | None = None
+) -> DataFrame:
+    """Rows of ``df`` whose key equals no non-NULL ``other_key``; NULL keys always qualify.
+
+    When ``other_rows``, the known size of ``other``, is within the broadcast limit, ``df`` is
+    read once and not shuffled. Otherwise its rows with a NULL key are read apart, so that
+    they stay out of the shuffle.
+    """
     k = F.col(key) if isinstance(key, str) else key
     o = other.select(F.col(other_key).alias("__ok")).filter(F.col("__ok").isNotNull())
+    if other_rows is not None and other_rows <= BROADCAST_ROW_LIMIT:
+        return df.join(F.broadcast(o), k == F.col("__ok"), "left_anti")
     return df.filter(k.isNotNull()).join(o, k == F.col("__ok"), "left_anti").unionByName(df.filter(k.isNull()))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.joins import exists_in, not_exists_in
+from ..session import broadcast_if_small, checkpoint
 from ..sources import catalog, files
 from . import layout as L
 from . import staging
@@ -23,6 +25,12 @@ def _row_counts(spark: SparkSession, layout: L.WarehouseLayout) -> dict[str, int
     return {name: files.parquet_scan(spark, layout.path(table)).count() for name, table in tables.items()}
 
 
+def _stored_ids(df: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """The distinct non-NULL values of ``column`` as ``id``, worked out once and stored, and their number."""
+    ids = checkpoint(df.select(F.col(column).alias("id")).filter(F.col("id").isNotNull()).distinct())
+    return ids, ids.count()
+
+
 def erase_customers(
     spark: SparkSession, customers: DataFrame, layout: L.WarehouseLayout, as_of: dt.datetime | None = None
 ) -> DataFrame:
@@ -40,17 +48,19 @@ def erase_customers(
     """
     before = _row_counts(spark, layout)
 
-    def remove(table: str, column: str, gone: DataFrame, key: str) -> None:
-        kept = not_exists_in(files.parquet_scan(spark, layout.path(table)), column, gone, key)
+    def remove(table: str, column: str, gone: DataFrame, gone_rows: int) -> None:
+        kept = not_exists_in(files.parquet_scan(spark, layout.path(table)), column, gone, "id", gone_rows)
         files.parquet_replace(kept, layout.path(table))
 
-    theirs = exists_in(files.parquet_scan(spark, layout.path(L.STG_REVIEW)), "cid", customers, "customer_id")
-    ids = theirs.select("id_review").distinct()
-    remove(L.QUARANTINE_LOG, "id_review", ids, "id_review")
-    remove(L.STG_LOG, "log_id", ids, "id_review")
-    remove(L.STG_REVIEW, "cid", customers, "customer_id")
-    remove(L.QUARANTINE_PURCHASE, "customer_id", customers, "customer_id")
-    remove(L.STG_PURCHASE, "customer_id", customers, "customer_id")
+    # Several tables are filtered by each of these two lists.
+    asking, asking_rows = _stored_ids(customers, "customer_id")
+    reviews = files.parquet_scan(spark, layout.path(L.STG_REVIEW))
+    theirs, their_rows = _stored_ids(exists_in(reviews, "cid", broadcast_if_small(asking, asking_rows), "id"), "id_review")
+    remove(L.QUARANTINE_LOG, "id_review", theirs, their_rows)
+    remove(L.STG_LOG, "log_id", theirs, their_rows)
+    remove(L.STG_REVIEW, "cid", asking, asking_rows)
+    remove(L.QUARANTINE_PURCHASE, "customer_id", asking, asking_rows)
+    remove(L.STG_PURCHASE, "customer_id", asking, asking_rows)
     logs, reviews, purchases = (catalog.external_table(spark, t, layout.path(t)) for t in (L.STG_LOG, L.STG_REVIEW, L.STG_PURCHASE))
     staging.export_purchases_json(spark, purchases, layout.path(L.STG_PURCHASE_JSON))
     build_dimensions_and_fact(spark, logs, reviews, purchases, layout, as_of)

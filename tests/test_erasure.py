@@ -6,6 +6,7 @@ import glob
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewmart.plans import erasure
 from reviewmart.plans import layout as L
@@ -64,3 +65,19 @@ def test_nothing_of_an_erased_customer_is_left(spark, odd, tmp_path_factory, mon
     erasure.erase_customers(spark, _customers(spark, first), parts)
     erasure.erase_customers(spark, _customers(spark, gone - first), parts)
     assert _tables(spark, parts) == after
+
+
+def test_the_list_of_customers_is_worked_out_once(spark, small, tmp_path_factory):
+    layout = L.WarehouseLayout(str(tmp_path_factory.mktemp("warehouse")))
+    built = W.refresh_warehouse(spark, W.read_raw_inputs(spark, small), layout, strict_logs=False)
+    people = [r.cid for r in built.reviews.select("cid").filter("cid IS NOT NULL").distinct().limit(3).collect()]
+    asked = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        asked.add(1)
+        return row
+
+    customers = _customers(spark, people * 2)
+    erasure.erase_customers(spark, spark.createDataFrame(customers.rdd.map(counted), customers.schema), layout)
+    assert asked.value == customers.count() == 7
+    assert files.parquet_scan(spark, layout.path(L.STG_REVIEW)).filter(F.col("cid").isin(people)).count() == 0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reviewmart.operators import baskets as B
 from reviewmart.operators import graph, minhash
 from reviewmart.operators.graph import connected_components
+from reviewmart.operators.joins import not_exists_in
 from reviewmart.operators.keys import number_rows
 from reviewmart.operators.minhash import near_duplicate_pairs
 from reviewmart.operators.ordered import lag_within, latest_match, running_max_before
@@ -297,3 +298,14 @@ def test_pairs_are_counted_within_baskets_only(monkeypatch):
         for low, high, n in zip(*[c.to_pylist() for c in found.columns]):
             got[low, high] += n
     assert got == expected
+
+
+def test_rows_without_a_match_are_the_same_for_a_known_small_list(spark, scratch):
+    spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, None), (3, None)], "k long, v string").write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    for listed, kept in (([2, 2, None], [(None, None), (None, "c"), (1, "a"), (1, "a"), (3, None)]), ([None], [tuple(r) for r in rows.collect()])):
+        other = spark.createDataFrame([(i,) for i in listed], "id long")
+        for size in (None, len(listed), 10**9):
+            assert Counter(map(tuple, not_exists_in(rows, "k", other, "id", size).collect())) == Counter(kept)
+        plan = not_exists_in(rows, "k", other, "id", len(listed))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan
