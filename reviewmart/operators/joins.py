fact_partial_refresh_check: parse the logs for fewer steps of a partial refresh

Symptom: fact_partial_refresh_check parsed the XML of the logs again for every step that reads them, even to count how often a log id occurs.
Evidence: the plans held 14 parsing steps; on 0.10 GB the query took 893 CPU seconds a GB (355 of them in Python), read 8,865,955 rows and wrote 171 MB of shuffle.
Fix: refresh_fact stores the logs and reviews that a delivery affects, which several steps read; the fact counts its log ids on the staged logs, before their dimension keys are looked up, so that no document is parsed for it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1497 -> 1066 s, shuffle 0.54 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 3.11 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 281 -> 243 MB; at 6 GB of input CPU 6844 -> 4513 s, shuffle 3.27 -> 3.00 GB, spill 0.15 -> 0.08 GB, read 25.04 -> 18.63 GB, longest task 41 -> 33 s, peak JVM execution memory of a task 1426 -> 981 MB; with hot keys, at 1 GB of input CPU 1294 -> 1064 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.12 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 281 -> 243 MB.

@@ -61,6 +61,7 @@ def left_join_salted(
     right_key: str,
     right_columns: Sequence[str],
     hot_rows: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` like :func:`left_join_nonnull_key`, safe for hot keys on the left.
 
@@ -71,10 +72,14 @@ def left_join_salted(
     its right rows are copied once per salt, so every left/right pair still
     meets exactly once while no task receives a whole hot key. NULL keys
     bypass the join.
+
+    Where ``left`` takes work to make, pass as ``counted`` the rows it is made
+    from, one for each of its own and with the same keys, to count those.
     """
     threshold = HOT_KEY_ROWS if hot_rows is None else hot_rows
     keyed = left.filter(F.col(left_key).isNotNull())
-    hot = keyed.groupBy(F.col(left_key).alias("__hk")).agg(F.count(F.lit(1)).alias("__n")).filter(
+    probing = keyed if counted is None else counted.filter(F.col(left_key).isNotNull())
+    hot = probing.groupBy(F.col(left_key).alias("__hk")).agg(F.count(F.lit(1)).alias("__n")).filter(
         F.col("__n") >= threshold
     ).select("__hk", F.ceil(F.col("__n") * 4 / threshold).cast("int").alias("__salts"))
     hot = checkpoint(hot)

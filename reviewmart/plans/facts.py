@@ -77,7 +77,7 @@ def fact_measures(logs: DataFrame, reviews: DataFrame, spend: DataFrame, dims: D
     keyed = keyed_logs(logs.select("log_id", "log_date", "location", "device", "os", "browser"), dims)
     keyed = keyed.select("log_id", *schemas.FACT_KEYS)
     measured = left_join_salted(
-        keyed, review_measures(reviews, spend), "log_id", "id_review", ["r_amount", "r_score", "r_count"]
+        keyed, review_measures(reviews, spend), "log_id", "id_review", ["r_amount", "r_score", "r_count"], counted=logs
     )
     return measured.groupBy(*schemas.FACT_KEYS).agg(
         F.sum("r_amount").cast(schemas.AMOUNT).alias("amount_collected"),

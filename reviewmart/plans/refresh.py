@@ -131,9 +131,12 @@ def refresh_fact(
     dims = D.build_dimensions(logs)
     touched = checkpoint(touched_combinations(logs, reviews, new_logs, new_reviews, new_purchases))
     touched_rows = touched.count()
-    affected_logs = _null_safe_match(logs, broadcast_if_small(touched, touched_rows), VALUE_COLUMNS, "left_semi")
+    # The affected logs and reviews are stored, since several steps below read them.
+    affected_logs = checkpoint(
+        _null_safe_match(logs.select("log_id", *VALUE_COLUMNS), broadcast_if_small(touched, touched_rows), VALUE_COLUMNS, "left_semi")
+    )
     affected_ids = affected_logs.select(F.col("log_id").alias("__id")).filter(F.col("__id").isNotNull()).distinct()
-    affected_reviews = reviews.join(affected_ids, F.col("id_review") == F.col("__id"), "left_semi")
+    affected_reviews = checkpoint(reviews.join(affected_ids, F.col("id_review") == F.col("__id"), "left_semi"))
     cids = affected_reviews.select(F.col("cid").alias("__c")).filter(F.col("__c").isNotNull()).distinct()
     spend = facts.customer_spend(purchases.join(cids, F.col("customer_id") == F.col("__c"), "left_semi"))
     recomputed = facts.fact_measures(affected_logs, affected_reviews, spend, dims).withColumn(
