@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,25 +140,28 @@ def register_staging_tables(spark: SparkSession, layout: L.WarehouseLayout) -> D
     return table_row_counts(spark, names)
 
 
-def _dense_violations(df: DataFrame, key: str) -> int:
-    """Rows whose id lies outside 1..N, plus surplus rows repeating an id."""
-    n = df.count()
-    per_id = df.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
-    bad = F.when(F.col(key).isNull() | (F.col(key) < 1) | (F.col(key) > F.lit(n)), F.col("c")).when(
+def _dense_violations(per_id: DataFrame) -> int:
+    """Rows whose ``id`` lies outside 1..``n``, plus surplus rows repeating an id; ``c`` is the number of an id's rows."""
+    bad = F.when(F.col("id").isNull() | (F.col("id") < 1) | (F.col("id") > F.col("n")), F.col("c")).when(
         F.col("c") > 1, F.col("c") - 1
     )
     return int(per_id.agg(F.coalesce(F.sum(bad), F.lit(0))).first()[0])
 
 
+def _dimension_ids(dims: facts.DimensionSet) -> DataFrame:
+    """Each id of each dimension with the number ``c`` of its rows and the number ``n`` of the dimension's rows."""
+    ids = [dim.select(F.lit(name).alias("dim"), F.col(D.DIMENSIONS[name].key).alias("id")) for name, (dim, _) in dims.items()]
+    per_id = reduce(DataFrame.unionByName, ids).groupBy("dim", "id").agg(F.count(F.lit(1)).alias("c"))
+    return per_id.join(F.broadcast(per_id.groupBy("dim").agg(F.sum("c").alias("n"))), "dim")
+
+
 def invariant_checks(
     dims: facts.DimensionSet, fact: DataFrame, logs: DataFrame, reviews: DataFrame
 ) -> DataFrame:
     """One row per invariant with its number of violations and whether it passed."""
     spark = fact.sparkSession
     results: list[tuple[str, int]] = []
-    results.append(
-        ("dimension_ids_dense", sum(_dense_violations(dim, D.DIMENSIONS[name].key) for name, (dim, _) in dims.items()))
-    )
+    results.append(("dimension_ids_dense", _dense_violations(_dimension_ids(dims))))
     per_key = fact.groupBy(*schemas.FACT_KEYS).agg(F.count(F.lit(1)).alias("c"))
     results.append(
         ("fact_keys_unique", int(per_key.agg(F.coalesce(F.sum(F.when(F.col("c") > 1, F.col("c"))), F.lit(0))).first()[0]))
@@ -166,10 +170,12 @@ def invariant_checks(
         F.count(F.when(F.col("review_score") > F.col("review_count"), 1)),
         F.count(F.when(~F.col("id_dim_os").eqNullSafe(F.col("id_dim_browser")), 1)),
         F.coalesce(F.sum("review_count"), F.lit(0)),
+        F.count(F.lit(1)),
     ).first()
     results.append(("score_within_count", int(row[0])))
     results.append(("os_equals_browser", int(row[1])))
-    results.append(("fact_ids_dense", _dense_violations(fact, "id_fact_movie_analytics")))
+    fact_ids = fact.groupBy(F.col("id_fact_movie_analytics").alias("id")).agg(F.count(F.lit(1)).alias("c"))
+    results.append(("fact_ids_dense", _dense_violations(fact_ids.withColumn("n", F.lit(row[3])))))
     log_counts = logs.filter(F.col("log_id").isNotNull()).groupBy("log_id").agg(F.count(F.lit(1)).alias("nl"))
     review_counts = (
         reviews.filter(F.col("id_review").isNotNull()).groupBy("id_review").agg(F.count(F.lit(1)).alias("nr"))

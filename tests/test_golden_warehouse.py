@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewmart import schemas
+from reviewmart.plans import dimensions as D
 from reviewmart.plans import layout as L
 from reviewmart.plans import warehouse as W
 
@@ -127,6 +128,30 @@ def test_invariants_pass(golden):
     }
 
 
+def test_violations_are_counted_and_dimensions_read_in_one_query(golden, spark):
+    _, _, built = golden
+    # Ids that are missing, repeated, too large or too small: 1 + 1 + 1 in one dimension, 1 in another; an empty one has none.
+    ids = {"location": [None, 1, 1, 9], "os": [0, 1, 2], "browser": []}
+    spoilt = {name: (dim, n) for name, (dim, n) in built.dims.items()}
+    for name, values in ids.items():
+        key = D.DIMENSIONS[name].key
+        spoilt[name] = (spark.createDataFrame([(i,) for i in values], f"{key} bigint"), len(values))
+    fact = built.fact.withColumn("id_fact_movie_analytics", F.when(F.col("id_fact_movie_analytics") != 2, F.col("id_fact_movie_analytics") + 1))
+    checks = {r.check_name: r.violations for r in W.invariant_checks(spoilt, fact, built.logs, built.reviews).collect()}
+    assert checks == {
+        "dimension_ids_dense": 4,
+        "fact_keys_unique": 0,
+        "score_within_count": 0,
+        "os_equals_browser": 0,
+        "fact_ids_dense": 2,
+        "count_matches_join": 0,
+    }
+    plan = W._dimension_ids(built.dims)
+    plan.collect()
+    final = plan._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == len(built.dims) and "ReusedExchange" in final
+
+
 def test_refresh_twice_gives_same_tables(golden, spark):
     raw, layout, built = golden
     before = rows(built.fact.drop("insert_date"), *[c for c in built.fact.columns if c != "insert_date"])
